@@ -35,7 +35,7 @@ PAD = 1e-9
 DEFAULT_FINE = 4
 
 
-def _offsets_array(offsets) -> F.Column:
+def offsets_array(offsets) -> F.Column:
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
 
 
@@ -96,7 +96,7 @@ def distance_join(
         c = float(r) * (1.0 + PAD)
         big = right.withColumn("_gx", grid_cell(rx, c)).withColumn("_gy", grid_cell(ry, c))
         small = (
-            left.withColumn("_o", F.explode(_offsets_array(NEIGHBOURS)))
+            left.withColumn("_o", F.explode(offsets_array(NEIGHBOURS)))
             .withColumn("_nx", grid_cell(lx, c) + F.col("_o.dx"))
             .withColumn("_ny", grid_cell(ly, c) + F.col("_o.dy"))
             .drop("_o")
@@ -145,7 +145,7 @@ def radius_sums(
     # Push each right cell's total to the cells that see it whole, then one lookup per left row.
     cell_totals = right.groupBy("_gx", "_gy", *keys).agg(F.sum("_pw").alias("_cw"))
     seen_whole = (
-        cell_totals.withColumn("_o", F.explode(_offsets_array(inside)))
+        cell_totals.withColumn("_o", F.explode(offsets_array(inside)))
         .select(
             (F.col("_gx") + F.col("_o.dx")).alias("_tx"),
             (F.col("_gy") + F.col("_o.dy")).alias("_ty"),
@@ -162,7 +162,7 @@ def radius_sums(
     # Ring: exact distance test between left points and the points of the ring cells.
     located = right.groupBy("_gx", "_gy", "_px", "_py", *keys).agg(F.sum("_pw").alias("_pw"))
     probes = (
-        left.withColumn("_o", F.explode(_offsets_array(ring)))
+        left.withColumn("_o", F.explode(offsets_array(ring)))
         .withColumn("_nx", F.col("_lx") + F.col("_o.dx"))
         .withColumn("_ny", F.col("_ly") + F.col("_o.dy"))
         .drop("_o", "_lx", "_ly")

@@ -9,12 +9,10 @@ classification.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.session import output_path
+from wayfarer.session import keyed_path
 from wayfarer.sources.lines import INVALID, SKIPPED, VALID, classify_fix_lines, classify_poi_lines
 from wayfarer.sources.tables import FIX_LINES, POI_LINES, read_table, table_path
 
@@ -24,11 +22,6 @@ POI_COLUMNS = ["line_no", "id", "tags", "lon", "lat"]
 POI_QUARANTINE_COLUMNS = ["line_no", "line", "reason"]
 
 
-def target_for(spark: SparkSession, kind: str, source: str) -> str:
-    """The ingestion target of one source: stable across reruns, distinct per source."""
-    return output_path(spark, kind, hashlib.sha1(source.encode()).hexdigest()[:16])
-
-
 def ingest(classified: DataFrame, path: str) -> None:
     """Write valid and invalid lines as ``outcome=valid`` and ``outcome=invalid`` folders."""
     (
@@ -76,12 +69,12 @@ def ingest_file_report(lines: DataFrame) -> DataFrame:
 
 def ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, FIX_LINES)
-    return ingest_fix_lines(read_table(spark, data_dir, FIX_LINES), target_for(spark, "fix_lines_ingest", source))
+    return ingest_fix_lines(read_table(spark, data_dir, FIX_LINES), keyed_path(spark, "fix_lines_ingest", source))
 
 
 def fix_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, FIX_LINES)
-    path = target_for(spark, "fix_lines_ingest", source)
+    path = keyed_path(spark, "fix_lines_ingest", source)
     ingest(classify_fix_lines(read_table(spark, data_dir, FIX_LINES)), path)
     return stored(spark, path, INVALID, FIX_QUARANTINE_COLUMNS)
 
@@ -92,12 +85,12 @@ def ingest_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_poi_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, POI_LINES)
-    return ingest_poi_lines(read_table(spark, data_dir, POI_LINES), target_for(spark, "poi_lines_ingest", source))
+    return ingest_poi_lines(read_table(spark, data_dir, POI_LINES), keyed_path(spark, "poi_lines_ingest", source))
 
 
 def poi_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, POI_LINES)
-    path = target_for(spark, "poi_lines_ingest", source)
+    path = keyed_path(spark, "poi_lines_ingest", source)
     ingest(classify_poi_lines(read_table(spark, data_dir, POI_LINES)), path)
     return stored(spark, path, INVALID, POI_QUARANTINE_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,6 +55,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wayfarer", *parts])
 
 
+def keyed_path(spark: SparkSession, kind: str, source: str) -> str:
+    """A path under the shared folder that is the same on every run for one ``source``,
+    for outputs that a rerun must replace or resume rather than duplicate."""
+    return output_path(spark, kind, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return output_path(spark, *parts, uuid.uuid4().hex)
