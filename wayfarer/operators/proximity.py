@@ -107,6 +107,21 @@ def distance_join(
     return expanded.select(*[F.col(c) for c in lcols], *[F.col(c) for c in rcols])
 
 
+def _rect_distances(x, y, gx, gy, c: float, slack: float):
+    """Squared least and greatest distance from point (x, y) to cell (gx, gy) of side ``c``,
+    the cell widened by ``slack`` on every side to cover rounding in cell indices."""
+    x0 = gx * F.lit(c) - F.lit(slack)
+    x1 = (gx + F.lit(1)) * F.lit(c) + F.lit(slack)
+    y0 = gy * F.lit(c) - F.lit(slack)
+    y1 = (gy + F.lit(1)) * F.lit(c) + F.lit(slack)
+    zero = F.lit(0.0)
+    nx = F.greatest(x0 - x, x - x1, zero)
+    ny = F.greatest(y0 - y, y - y1, zero)
+    fx = F.greatest(F.abs(x - x0), F.abs(x - x1))
+    fy = F.greatest(F.abs(y - y0), F.abs(y - y1))
+    return nx * nx + ny * ny, fx * fx + fy * fy
+
+
 def radius_sums(
     left: DataFrame,
     right: DataFrame,
@@ -124,6 +139,14 @@ def radius_sums(
     Returns the left columns, the keys and ``w``; combinations with no right row within
     ``r`` are absent. Left rows should be distinct (collapse them to locations with a
     weight first) and right rows should be pre-aggregated to (point, keys, weight).
+
+    Three parts are summed:
+
+    - cells wholly inside the radius for any point of the left cell: their totals are
+      pushed to the left cell once, one lookup per left row;
+    - rim cells wholly inside the radius of the exact left point: one lookup of the
+      cell's total each;
+    - rim cells the circle crosses: exact distance test against their points.
     """
     if r <= 0:
         raise ValueError("radius_sums needs a positive radius")
@@ -132,6 +155,8 @@ def radius_sums(
     keys = list(keys)
     lcols = left.columns
     c = float(r) / fine
+    r2 = float(r) * float(r)
+    slack = c * 1e-6 + 1e-6
     inside, ring = offset_classes(fine)
 
     left = points_only(left, lx, ly).withColumn("_lx", grid_cell(lx, c)).withColumn("_ly", grid_cell(ly, c))
@@ -140,10 +165,9 @@ def radius_sums(
         F.col(rx).alias("_px"), F.col(ry).alias("_py"), *keys, w.alias("_pw")
     )
     right = right.withColumn("_gx", grid_cell("_px", c)).withColumn("_gy", grid_cell("_py", c))
-
-    # Inside: every point of the right cell qualifies for every point of the left cell.
-    # Push each right cell's total to the cells that see it whole, then one lookup per left row.
     cell_totals = right.groupBy("_gx", "_gy", *keys).agg(F.sum("_pw").alias("_cw"))
+
+    # Cells every point of the left cell sees whole: pushed to that cell, one lookup per row.
     seen_whole = (
         cell_totals.withColumn("_o", F.explode(offsets_array(inside)))
         .select(
@@ -159,17 +183,27 @@ def radius_sums(
         seen_whole, (left["_lx"] == seen_whole["_tx"]) & (left["_ly"] == seen_whole["_ty"]), "inner"
     ).select(*lcols, *keys, "w")
 
-    # Ring: exact distance test between left points and the points of the ring cells.
-    located = right.groupBy("_gx", "_gy", "_px", "_py", *keys).agg(F.sum("_pw").alias("_pw"))
+    # Rim cells, classified against the exact left point.
     probes = (
         left.withColumn("_o", F.explode(offsets_array(ring)))
         .withColumn("_nx", F.col("_lx") + F.col("_o.dx"))
         .withColumn("_ny", F.col("_ly") + F.col("_o.dy"))
         .drop("_o", "_lx", "_ly")
     )
-    ring_part = (
-        salted_join(located, probes, ["_gx", "_gy"], ["_nx", "_ny"], rows_per_task)
+    near2, far2 = _rect_distances(F.col(lx), F.col(ly), F.col("_nx"), F.col("_ny"), c, slack)
+    probes = probes.where(near2 <= F.lit(r2 * (1 + 1e-12))).withColumn("_whole", far2 <= F.lit(r2 * (1 - 1e-12)))
+
+    whole = probes.where(F.col("_whole"))
+    whole_part = whole.join(
+        cell_totals, (whole["_nx"] == cell_totals["_gx"]) & (whole["_ny"] == cell_totals["_gy"]), "inner"
+    ).select(*lcols, *keys, F.col("_cw").alias("w"))
+
+    crossing = probes.where(~F.col("_whole")).drop("_whole")
+    located = right.groupBy("_gx", "_gy", "_px", "_py", *keys).agg(F.sum("_pw").alias("_pw"))
+    crossing_part = (
+        salted_join(located, crossing, ["_gx", "_gy"], ["_nx", "_ny"], rows_per_task)
         .where(within(lx, ly, "_px", "_py", float(r)))
         .select(*lcols, *keys, F.col("_pw").alias("w"))
     )
-    return inside_part.unionByName(ring_part).groupBy(*lcols, *keys).agg(F.sum("w").alias("w"))
+    parts = inside_part.unionByName(whole_part).unionByName(crossing_part)
+    return parts.groupBy(*lcols, *keys).agg(F.sum("w").alias("w"))

@@ -50,6 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once and store it in the shared checkpoint folder.
+
+    Used where one intermediate table feeds several branches of a plan: the branches
+    read the stored files instead of each recomputing its shuffles, and the stored copy
+    survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for a job's output table."""
     return "/".join([shared_dir(spark), "wayfarer", *parts])

@@ -73,9 +73,14 @@ def write_headerless(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=False)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """One CSV file with a header, in the order of ``df``.
+def write_report(df: DataFrame, path: str, order: list | None = None) -> None:
+    """One CSV file with a header, rows sorted by ``order``.
 
-    For reports only: a single task writes every row.
+    The rows are shuffled into one partition and sorted there: the plan above the shuffle
+    keeps its parallelism (``coalesce(1)`` would run it in one task), and no range
+    sampling pass recomputes it. For reports only: one task writes every row.
     """
-    df.coalesce(1).write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=True)
+    single = df.repartition(1)
+    if order:
+        single = single.sortWithinPartitions(*order)
+    single.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=True)
