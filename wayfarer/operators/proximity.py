@@ -168,20 +168,23 @@ def radius_sums(
     cell_totals = right.groupBy("_gx", "_gy", *keys).agg(F.sum("_pw").alias("_cw"))
 
     # Cells every point of the left cell sees whole: pushed to that cell, one lookup per row.
-    seen_whole = (
-        cell_totals.withColumn("_o", F.explode(offsets_array(inside)))
-        .select(
-            (F.col("_gx") + F.col("_o.dx")).alias("_tx"),
-            (F.col("_gy") + F.col("_o.dy")).alias("_ty"),
-            *keys,
-            "_cw",
+    parts = []
+    if inside:
+        seen_whole = (
+            cell_totals.withColumn("_o", F.explode(offsets_array(inside)))
+            .select(
+                (F.col("_gx") + F.col("_o.dx")).alias("_tx"),
+                (F.col("_gy") + F.col("_o.dy")).alias("_ty"),
+                *keys,
+                "_cw",
+            )
+            .groupBy("_tx", "_ty", *keys)
+            .agg(F.sum("_cw").alias("w"))
+        )
+        parts.append(
+            left.join(seen_whole, (left["_lx"] == seen_whole["_tx"]) & (left["_ly"] == seen_whole["_ty"]), "inner")
+            .select(*lcols, *keys, "w")
         )
-        .groupBy("_tx", "_ty", *keys)
-        .agg(F.sum("_cw").alias("w"))
-    )
-    inside_part = left.join(
-        seen_whole, (left["_lx"] == seen_whole["_tx"]) & (left["_ly"] == seen_whole["_ty"]), "inner"
-    ).select(*lcols, *keys, "w")
 
     # Rim cells, classified against the exact left point.
     probes = (
@@ -205,5 +208,8 @@ def radius_sums(
         .where(within(lx, ly, "_px", "_py", float(r)))
         .select(*lcols, *keys, F.col("_pw").alias("w"))
     )
-    parts = inside_part.unionByName(whole_part).unionByName(crossing_part)
-    return parts.groupBy(*lcols, *keys).agg(F.sum("w").alias("w"))
+    parts += [whole_part, crossing_part]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy(*lcols, *keys).agg(F.sum("w").alias("w"))
