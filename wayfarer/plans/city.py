@@ -12,7 +12,7 @@ from wayfarer.functions.geometry import Box, Circle
 CITY_BOX = Box(-339220.0, 4444725.0, -309375.0, 4478070.0)
 
 # Quadrant split of the city rectangle. Its y is the integer-truncated midpoint 4461397,
-# its x the exact midpoint -324297.5, matching how the original analysis computed them.
+# its x the exact midpoint -324297.5; reports computed with this split stay comparable.
 CITY_SPLIT = (-324297.5, 4461397.0)
 
 # The fixed place watched by the hourly presence reports, and its 2 km radius.
