@@ -181,6 +181,7 @@ def radius_sums(
             .groupBy("_tx", "_ty", *keys)
             .agg(F.sum("_cw").alias("w"))
         )
+        seen_whole = seen_whole.hint("merge")
         parts.append(
             left.join(seen_whole, (left["_lx"] == seen_whole["_tx"]) & (left["_ly"] == seen_whole["_ty"]), "inner")
             .select(*lcols, *keys, "w")
@@ -197,8 +198,9 @@ def radius_sums(
     probes = probes.where(near2 <= F.lit(r2 * (1 + 1e-12))).withColumn("_whole", far2 <= F.lit(r2 * (1 - 1e-12)))
 
     whole = probes.where(F.col("_whole"))
+    totals = cell_totals.hint("merge")
     whole_part = whole.join(
-        cell_totals, (whole["_nx"] == cell_totals["_gx"]) & (whole["_ny"] == cell_totals["_gy"]), "inner"
+        totals, (whole["_nx"] == totals["_gx"]) & (whole["_ny"] == totals["_gy"]), "inner"
     ).select(*lcols, *keys, F.col("_cw").alias("w"))
 
     crossing = probes.where(~F.col("_whole")).drop("_whole")

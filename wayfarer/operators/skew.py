@@ -40,9 +40,14 @@ def salted_join(
     big_keys: list[str],
     small_keys: list[str],
     rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Inner equi-join ``big.big_keys == small.small_keys`` with hot keys of ``big`` split.
 
+    Both sides are shuffled on the keys and joined with the ``strategy`` join hint (sort-merge
+    by default, which spills instead of failing on a large key). Without it the planner sizes
+    an exploded side from its input and may broadcast millions of rows.
+
     Salt values come from a hash of each big row's content, so a task retried after an
     executor loss assigns every row to the same salt again. Rows of ``big`` should be
     distinct (collapse exact repeats into a count first), otherwise identical rows share a
@@ -50,7 +55,7 @@ def salted_join(
     """
     cond = [big[b] == small[s] for b, s in zip(big_keys, small_keys)]
     if rows_per_task is None:
-        return big.join(small, cond, "inner")
+        return big.join(small.hint(strategy), cond, "inner")
     hot = hot_keys(big, big_keys, rows_per_task)
     salted_big = big.join(hot, big_keys, "left").withColumn(
         SALT,
@@ -63,7 +68,7 @@ def salted_join(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - F.lit(1)))
     ).drop(SALTS)
     joined = salted_big.alias("_b").join(
-        salted_small.alias("_s"),
+        salted_small.alias("_s").hint(strategy),
         [F.col(f"_b.{b}") == F.col(f"_s.{s}") for b, s in zip(big_keys, small_keys)]
         + [F.col(f"_b.{SALT}") == F.col(f"_s.{SALT}")],
         "inner",

@@ -74,23 +74,34 @@ def approx_cuts(df: DataFrame, value: str, groups: list[str], parts: int, accura
     ).select(*keys, "cuts")
 
 
-def _rank_in(cuts: str, value: str) -> Column:
-    return F.size(F.filter(cuts, lambda c: c < F.col(value))).cast("int")
+def _rank_below(cuts: list[float], value: str) -> Column:
+    """Number of ``cuts`` strictly below ``value``."""
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c < F.col(value))).cast("int")
+
+
+def _cut_values(cuts: DataFrame, key: str | None) -> dict:
+    """The cut table, at most one row per group holding a fixed number of values, as a dict."""
+    return {(row[key] if key else 0): list(row["cuts"]) for row in cuts.collect()}
 
 
 def assign_tiles(points: DataFrame, n: int, x="lon", y="lat", exact: bool = True) -> DataFrame:
-    """Append ``tile = slab * t + row`` to every point (``points`` must have finite x, y)."""
+    """Append ``tile = slab * t + row`` to every point (``points`` must have finite x, y).
+
+    The cuts are computed by distributed aggregations; their result, ``s - 1`` x cuts and
+    ``t - 1`` y cuts per slab, has a fixed size and is inlined into the tile expression,
+    so tiling itself is a map-side projection with no join.
+    """
     s, t = tile_shape(n)
     cuts = exact_cuts if exact else approx_cuts
-    xcuts = cuts(points, x, [], s)
-    # One row of s - 1 doubles.
-    slabbed = points.withColumn("_g", F.lit(0)).join(F.broadcast(xcuts), "_g").withColumn(
-        "_slab", _rank_in("cuts", x)
-    ).drop("cuts", "_g")
-    ycuts = cuts(slabbed, y, ["_slab"], t)
-    # s rows of t - 1 doubles.
-    tiled = slabbed.join(F.broadcast(ycuts), "_slab").withColumn("_row", _rank_in("cuts", y))
-    return tiled.withColumn("tile", (F.col("_slab") * F.lit(t) + F.col("_row")).cast("int")).drop("cuts", "_slab", "_row")
+    xcuts = _cut_values(cuts(points, x, [], s), None).get(0, [])
+    slabbed = points.withColumn("_slab", _rank_below(xcuts, x))
+    ycuts = _cut_values(cuts(slabbed, y, ["_slab"], t), "_slab")
+    row = F.lit(0)
+    for slab in sorted(ycuts):
+        row = F.when(F.col("_slab") == slab, _rank_below(ycuts[slab], y)).otherwise(row)
+    return slabbed.withColumn("tile", (F.col("_slab") * F.lit(t) + row).cast("int")).drop("_slab")
 
 
 def tile_rectangles(tiled: DataFrame, x="lon", y="lat") -> DataFrame:
@@ -104,16 +115,20 @@ def tile_rectangles(tiled: DataFrame, x="lon", y="lat") -> DataFrame:
     )
 
 
-def write_by_tile(tiled: DataFrame, path: str, x="lon", y="lat") -> None:
+def write_by_tile(tiled: DataFrame, path: str, x="lon", y="lat", tiles: int = 64) -> None:
     """Store the rows in one folder per tile, each file sorted by x then y.
 
-    Range partitioning on (tile, x, y) gives balanced tasks that each hold one or a few
-    tiles, so a large tile is spread over several files instead of one task, and the
-    sorted files carry tight min/max statistics for later box queries.
+    Rows are hash-partitioned on (tile, salt) with enough salt values that every tile is
+    spread over about ``partitions / tiles`` tasks: tiles hold similar row counts by
+    construction, so tasks stay balanced without a range-sampling pass, and a large tile
+    is written by many tasks. Sorted files carry tight min/max statistics for box queries.
     """
-    parts = max(tiled.sparkSession.sparkContext.defaultParallelism, int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = tiled.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(1, parts // max(tiles, 1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tiled.columns]), F.lit(salts))
     (
-        tiled.repartitionByRange(parts, "tile", x, y)
+        tiled.repartition(parts, F.col("tile"), salt)
         .sortWithinPartitions("tile", x, y)
         .write.partitionBy("tile")
         .mode("errorifexists")

@@ -13,7 +13,7 @@ from wayfarer.functions.geometry import Box, is_point
 from wayfarer.operators.sampling import bernoulli_sample, poisson_sample
 from wayfarer.operators.tiling import assign_tiles, quadtree_leaves, tile_rectangles, write_by_tile
 from wayfarer.plans import city
-from wayfarer.session import fresh_path
+from wayfarer.session import fresh_path, materialize
 from wayfarer.sources.csv import write_headerless
 from wayfarer.sources.tables import FIX_COLUMNS, read_fixes
 
@@ -24,7 +24,7 @@ SAMPLE_SEED = 42
 def spatial_partition(fixes: DataFrame, path: str, n: int = city.TILES, exact: bool = True) -> DataFrame:
     """Tile every fix with a point and store the fixes by tile at ``path``; return the table."""
     tiled = assign_tiles(fixes.where(is_point("lon", "lat")), n, exact=exact)
-    write_by_tile(tiled, path)
+    write_by_tile(tiled, path, tiles=n)
     stored = fixes.sparkSession.read.parquet(path)
     return stored.select(*FIX_COLUMNS, F.col("tile").cast("int").alias("tile"))
 
@@ -50,7 +50,7 @@ def partition_overview(
     headerless CSV under ``path``.
     """
     spark = fixes.sparkSession
-    sample = poisson_sample(fixes.where(is_point("lon", "lat")), fraction, seed)
+    sample = materialize(poisson_sample(fixes.where(is_point("lon", "lat")), fraction, seed))
     assign_tiles(sample, n).write.mode("errorifexists").parquet(f"{path}/sample")
     tiled = spark.read.parquet(f"{path}/sample")
     write_headerless(tiled.select(F.col("lon").alias("x"), F.col("lat").alias("y")), f"{path}/points")
