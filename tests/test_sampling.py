@@ -53,3 +53,13 @@ def test_poisson_thresholds_are_a_cdf():
     cdf = poisson_thresholds(0.1)
     assert abs(cdf[0] - math.exp(-0.1)) < 1e-15
     assert all(a < b for a, b in zip(cdf, cdf[1:])) and cdf[-1] > 1 - 1e-14
+
+
+def test_large_piles_of_copies_expand_in_chunks(spark):
+    from wayfarer.operators.skew import expand_copies
+
+    df = spark.createDataFrame([("a", 2500), ("b", 3), ("c", 1)], "k string, n long")
+    got = expand_copies(df, "n", index="i", per_task=1000)
+    rows = Counter(r.k for r in got.collect())
+    assert rows == {"a": 2500, "b": 3, "c": 1}
+    assert sorted(r.i for r in got.where("k = 'a'").collect()) == list(range(1, 2501))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import grid_cell, is_point, within
-from wayfarer.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
+from wayfarer.operators.skew import DEFAULT_ROWS_PER_TASK, expand_copies, salted_join
 
 # Cell padding for distance_join: a cell of side r * (1 + PAD) keeps every pair at
 # distance <= r within adjacent cells despite rounding in x / c.
@@ -103,7 +103,7 @@ def distance_join(
         )
         joined = salted_join(big, small, ["_gx", "_gy"], ["_nx", "_ny"], rows_per_task)
         joined = joined.where(within(lx, ly, rx, ry, float(r)))
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    expanded = expand_copies(joined.select(*[F.col(c) for c in lcols], *[F.col(c) for c in rcols], "_copies"), "_copies")
     return expanded.select(*[F.col(c) for c in lcols], *[F.col(c) for c in rcols])
 
 

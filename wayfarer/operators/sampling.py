@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.operators.skew import expand_copies
+
 MANTISSA = (1 << 53) - 1
 
 
@@ -26,7 +28,7 @@ def keyed_uniform(seed: int, *cols) -> Column:
 
 def _numbered_copies(df: DataFrame) -> DataFrame:
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
+    return expand_copies(counted, "_n", index="_copy")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -74,3 +74,33 @@ def salted_join(
         "inner",
     )
     return joined.drop(F.col(f"_b.{SALT}")).drop(F.col(f"_s.{SALT}"))
+
+
+# Copies of one row that one task expands before the work is split into chunks.
+COPIES_PER_TASK = 1_000_000
+
+
+def expand_copies(df: DataFrame, count: str, index: str | None = None, per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """One row per copy of each row of ``df``, which carries its number of copies in ``count``.
+
+    Rows with at most ``per_task`` copies expand where they are. Larger piles are first cut
+    into chunks of ``per_task`` copies, the chunks spread over tasks by a hash of the row and
+    chunk number, and each chunk expanded on its own, so a pile of identical rows holding a
+    large share of the data never expands in one task. With ``index``, copies are numbered
+    1..count in that column. ``count`` is dropped.
+    """
+    small = df.where(F.col(count) <= F.lit(per_task)).withColumn("_from", F.lit(1)).withColumn("_to", F.col(count))
+    chunks = (
+        df.where(F.col(count) > F.lit(per_task))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / F.lit(per_task)))))
+        .withColumn("_from", F.col("_chunk") * F.lit(per_task) + F.lit(1))
+        .withColumn("_to", F.least(F.col(count), (F.col("_chunk") + 1) * F.lit(per_task)))
+        .drop("_chunk")
+    )
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in chunks.columns]))
+    expanded = small.unionByName(spread).withColumn("_copy", F.explode(F.sequence(F.col("_from"), F.col("_to"))))
+    if index:
+        expanded = expanded.withColumnRenamed("_copy", index)
+    else:
+        expanded = expanded.drop("_copy")
+    return expanded.drop("_from", "_to", count)

@@ -24,13 +24,8 @@ POI_QUARANTINE_COLUMNS = ["line_no", "line", "reason"]
 
 def ingest(classified: DataFrame, path: str) -> None:
     """Write valid and invalid lines as ``outcome=valid`` and ``outcome=invalid`` folders."""
-    (
-        classified.where(F.col("outcome") != SKIPPED)
-        .repartition("outcome")
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(path)
-    )
+    # Each task writes its own rows of both outcomes; no shuffle onto the few outcome values.
+    classified.where(F.col("outcome") != SKIPPED).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def stored(spark: SparkSession, path: str, outcome: str, columns: list[str]) -> DataFrame:
