@@ -16,7 +16,7 @@ from wayfarer.functions.geometry import Box, is_point
 from wayfarer.operators.proximity import distance_join, radius_sums
 from wayfarer.operators.selection import box_range, tags_contain
 from wayfarer.plans import city
-from wayfarer.session import fresh_path
+from wayfarer.session import fresh_path, materialize
 from wayfarer.sources.tables import FIX_KEY, read_fixes, read_pois
 
 REPORT_SCHEMA = "lon double, lat double, month string, count bigint, year int"
@@ -49,13 +49,14 @@ def _fix_locations(fixes: DataFrame, labels: dict) -> DataFrame:
     )
 
 
-def _monthly(fixes: DataFrame, pois: DataFrame, r: float, years) -> DataFrame:
-    right = _fix_locations(
-        _workday_fixes(fixes, years), {"year": year_label("time"), "month": month_label("time")}
-    )
-    sums = radius_sums(
-        _poi_locations(pois), right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("year", "month"), weight="fw"
-    )
+def _monthly_sides(fixes: DataFrame, pois: DataFrame, years) -> tuple[DataFrame, DataFrame]:
+    """POI locations and workday fix locations by (year, month), each computed once and stored."""
+    right = _fix_locations(_workday_fixes(fixes, years), {"year": year_label("time"), "month": month_label("time")})
+    return materialize(_poi_locations(pois)), materialize(right)
+
+
+def _monthly_counts(left: DataFrame, right: DataFrame, r: float) -> DataFrame:
+    sums = radius_sums(left, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("year", "month"), weight="fw")
     return sums.select(
         "year", F.col("x").alias("lon"), F.col("y").alias("lat"), "month", (F.col("pois") * F.col("w")).alias("count")
     )
@@ -63,12 +64,13 @@ def _monthly(fixes: DataFrame, pois: DataFrame, r: float, years) -> DataFrame:
 
 def poi_monthly_popularity(pois: DataFrame, fixes: DataFrame, r: float = city.PAIR_RADIUS, years=city.POPULARITY_YEARS) -> DataFrame:
     """Per (year, POI location, month): distinct (POI, workday fix) pairs within ``r``."""
-    return _monthly(fixes, pois, r, years)
+    return _monthly_counts(*_monthly_sides(fixes, pois, years), r)
 
 
 def poi_monthly_popularity_sweep(pois: DataFrame, fixes: DataFrame, radii=city.SWEEP_RADII, years=city.POPULARITY_YEARS) -> DataFrame:
-    """The monthly popularity at every radius of ``radii``, in one plan."""
-    parts = [_monthly(fixes, pois, float(r), years).select(F.lit(int(r)).alias("radius"), "*") for r in radii]
+    """The monthly popularity at every radius of ``radii``, in one plan over shared inputs."""
+    left, right = _monthly_sides(fixes, pois, years)
+    parts = [_monthly_counts(left, right, float(r)).select(F.lit(int(r)).alias("radius"), "*") for r in radii]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -90,8 +92,8 @@ def poi_monthly_top_k(pois: DataFrame, fixes: DataFrame, k: int = 10, r: float =
 
 def poi_radius_sweep(pois: DataFrame, fixes: DataFrame, radii=city.SWEEP_RADII) -> DataFrame:
     """Distinct (POI, fix) pairs within each radius, any time."""
-    right = _fix_locations(fixes.where(is_point("lon", "lat")), {})
-    left = _poi_locations(pois)
+    right = materialize(_fix_locations(fixes.where(is_point("lon", "lat")), {}))
+    left = materialize(_poi_locations(pois))
     parts = []
     for r in radii:
         sums = radius_sums(left, right, float(r), left_xy=("x", "y"), right_xy=("px", "py"), weight="fw")
@@ -106,7 +108,7 @@ def poi_visit_counts(pois: DataFrame, fixes: DataFrame, r: float = city.PAIR_RAD
     """For every POI with a point: distinct trajectories and distinct fixes within ``r``."""
     located = pois.where(is_point("lon", "lat")).select("id", "lon", "lat")
     locations = located.select(F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
-    right = _fix_locations(fixes.where(is_point("lon", "lat")), {"fid": F.col("id"), "foid": F.col("oid")})
+    right = materialize(_fix_locations(fixes.where(is_point("lon", "lat")), {"fid": F.col("id"), "foid": F.col("oid")}))
     near = radius_sums(locations, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("fid", "foid"), weight="fw")
     per_place = near.groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("visitors"), F.sum("w").cast("long").alias("fixes")
@@ -127,7 +129,7 @@ def restaurant_hourly_presence(
     restaurants = tags_contain(box_range(pois, box), text).select("id", "lon", "lat")
     locations = restaurants.select(F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
     timed = fixes.where(is_point("lon", "lat") & F.col("time").isNotNull() & is_workday("time"))
-    right = (
+    right = materialize(
         timed.select(F.col("lon").alias("px"), F.col("lat").alias("py"), hour_of_day("time").alias("hour"),
                      F.col("id").alias("fid"), F.col("oid").alias("foid"))
         .distinct()
