@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.functions.columns import equality_flag
 from wayfarer.functions.geometry import Box, grid_cell, is_point, quadrant
 from wayfarer.operators.selection import box_range
 from wayfarer.operators.trajectories import endpoint_pair_counts, endpoint_pairs, first_last
@@ -41,7 +42,7 @@ def trajectory_endpoints_one(fixes: DataFrame, box: Box = city.CITY_BOX, split=c
 def same_quadrant_counts(fixes: DataFrame, box: Box = city.CITY_BOX, split=city.CITY_SPLIT) -> DataFrame:
     """Endpoint rows (ties multiplied) starting and ending in the same quadrant, or not."""
     pairs = endpoint_pair_counts(_labelled(fixes, box, split), "quadrant")
-    return pairs.groupBy((F.col("start_quadrant") == F.col("end_quadrant")).alias("same_quadrant")).agg(
+    return pairs.groupBy(equality_flag("start_quadrant", "end_quadrant").alias("same_quadrant")).agg(
         F.sum("pairs").cast("long").alias("count")
     )
 
@@ -49,7 +50,7 @@ def same_quadrant_counts(fixes: DataFrame, box: Box = city.CITY_BOX, split=city.
 def same_quadrant_counts_one(fixes: DataFrame, box: Box = city.CITY_BOX, split=city.CITY_SPLIT) -> DataFrame:
     """Trajectories whose single start and end lie in the same quadrant, or not."""
     ends = trajectory_endpoints_one(fixes, box, split)
-    return ends.groupBy((F.col("start_quadrant") == F.col("end_quadrant")).alias("same_quadrant")).agg(
+    return ends.groupBy(equality_flag("start_quadrant", "end_quadrant").alias("same_quadrant")).agg(
         F.count(F.lit(1)).alias("count")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import Box, is_point
+from wayfarer.operators.selection import box_range
 from wayfarer.operators.sampling import bernoulli_sample, poisson_sample
 from wayfarer.operators.tiling import assign_tiles, quadtree_leaves, tile_rectangles, write_by_tile
 from wayfarer.plans import city
@@ -67,6 +68,21 @@ def approx_spatial_partition(fixes: DataFrame, path: str, n: int = city.TILES) -
     return tile_rectangles(stored).select("tile", "count", "min_x", "max_x", "min_y", "max_y")
 
 
+def box_range_on_tiles(stored: DataFrame, rectangles: DataFrame, box: Box = city.CITY_BOX) -> DataFrame:
+    """Fixes in ``box`` read from a store partitioned by tile.
+
+    Only tiles whose rectangle meets the box are read: the matching tile numbers (at most
+    one per tile) become a filter on the partition column, so Spark lists and scans only
+    those folders, and the sorted files let Parquet statistics skip row groups within them.
+    """
+    meets = (
+        (F.col("min_x") <= F.lit(box.x1)) & (F.col("max_x") >= F.lit(box.x0))
+        & (F.col("min_y") <= F.lit(box.y1)) & (F.col("max_y") >= F.lit(box.y0))
+    )
+    tiles = [row.tile for row in rectangles.where(meets).select("tile").collect()]
+    return box_range(stored.where(F.col("tile").isin(tiles)), box).select(*FIX_COLUMNS)
+
+
 def quadtree_tiles(
     fixes: DataFrame,
     root: Box = city.QUADTREE_ROOT,
@@ -95,6 +111,14 @@ def partition_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_overview(read_fixes(spark, data_dir), fresh_path(spark, "partition_overview"))
 
 
+def box_range_on_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fixes by tile with their tile rectangles, then answer the box query from the store."""
+    path = fresh_path(spark, "fixes_by_tile")
+    stored = spatial_partition(read_fixes(spark, data_dir), f"{path}/fixes")
+    tile_rectangles(stored).write.mode("errorifexists").parquet(f"{path}/tiles")
+    return box_range_on_tiles(spark.read.parquet(f"{path}/fixes"), spark.read.parquet(f"{path}/tiles"))
+
+
 def quadtree_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quadtree_tiles(read_fixes(spark, data_dir))
 
