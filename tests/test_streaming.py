@@ -9,6 +9,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from wayfarer.operators.dedupe import first_arrivals
 from wayfarer.plans.presence import workday_hourly_presence
@@ -57,11 +58,11 @@ def test_dedupe_resumes_without_loss_or_repeats(spark, scratch):
     os.makedirs(src)
     half = len(rows) // 2
     _write_parts(src, FIXES, rows[:half], FIX_ARROW, 3)
-    stream = jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1)
-    jobs.run_available(stream, "append", jobs.dedupe_sink(out), ck)
+    stream = jobs.first_arrivals_stream(jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1))
+    jobs.run_available(stream, "update", jobs.dedupe_sink(out), ck)
     _write_parts(src, FIXES, rows[half:], FIX_ARROW, 3, start=3)
-    stream = jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1)
-    jobs.run_available(stream, "append", jobs.dedupe_sink(out), ck)
+    stream = jobs.first_arrivals_stream(jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1))
+    jobs.run_available(stream, "update", jobs.dedupe_sink(out), ck)
     expected = first_arrivals(spark.createDataFrame(rows, FIX_SCHEMA))
     assert _rows(jobs.curated_feed(spark, out)) == _rows(expected)
 
@@ -70,9 +71,11 @@ def test_replayed_batch_overwrites_itself(spark, scratch):
     rows = _fix_rows(200, seed=4)
     out = os.path.join(scratch, "out")
     batch = spark.createDataFrame(rows, FIX_SCHEMA)
+    same = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    update = first_arrivals(batch).withColumn("_first_batch", same).withColumn("_last_batch", same)
     sink = jobs.dedupe_sink(out)
-    sink(batch, 0)
-    sink(batch, 0)
+    sink(update, 0)
+    sink(update, 0)
     assert _rows(jobs.curated_feed(spark, out)) == _rows(first_arrivals(batch))
 
 

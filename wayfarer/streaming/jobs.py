@@ -10,7 +10,8 @@ again with the same id after a restart:
 - reports keep their state in Spark's state store and rewrite their (small) result table
   from the complete aggregate after each batch;
 - the deduplicated feed and the ingested lines are written to one folder per batch id
-  (``batch=<id>``), overwritten if the batch runs again, so nothing is lost or doubled.
+  (``batch=<id>``), overwritten if the batch runs again, so nothing is lost or doubled;
+  which fixes are new is decided from the state store, never by reading stored output.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import hour_of_day, in_years, is_workday, month_label, year_label
 from wayfarer.functions.geometry import Circle, grid_cell, in_circle, is_point, within
-from wayfarer.operators.dedupe import first_arrivals, null_safe_match
 from wayfarer.operators.proximity import NEIGHBOURS, PAD, offsets_array
 from wayfarer.plans import city
 from wayfarer.session import keyed_path
@@ -138,27 +138,32 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < F.lit(batch_id))
+def first_arrivals_stream(fixes: DataFrame) -> DataFrame:
+    """Per fix: its earliest ``received`` so far and the first and latest batch that saw it.
+
+    The state store holds one row per distinct fix, and a micro-batch only touches the
+    fixes it carries. ``current_timestamp()`` is the micro-batch's own timestamp, recorded
+    with its offsets, so a replayed batch sees the same value.
+    """
+    stamped = fixes.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*FIX_KEY).agg(
+        F.min("received").alias("received"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
 
 
 def dedupe_sink(path: str):
-    """Append each batch's new fixes, at their earliest arrival, to the table at ``path``.
+    """Append the fixes first seen in each micro-batch, at their earliest arrival.
 
-    A fix is new when no earlier batch stored it; the comparison excludes the batch's own
-    folder, so a replayed batch recomputes the same rows and overwrites them.
+    Fed by ``first_arrivals_stream`` in update mode: a fix updated in this batch is new
+    exactly when this batch is also the first that saw it. Each batch writes its own folder,
+    overwritten if the batch runs again after a failure.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrivals = first_arrivals(batch)
-        known = _earlier_batches(spark, path, batch_id)
-        if known is not None:
-            known = known.select(*FIX_KEY)
-            arrivals = arrivals.join(known, null_safe_match(arrivals, known, FIX_KEY), "left_anti")
-        arrivals.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*FIX_SCHEMA.fieldNames())
+        new.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
 
     return write
 
@@ -222,7 +227,7 @@ def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> Dat
 def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _place(spark, "dedupe_fixes", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
-    run_available(stream, "append", dedupe_sink(f"{base}/fixes"), f"{base}/checkpoint")
+    run_available(first_arrivals_stream(stream), "update", dedupe_sink(f"{base}/fixes"), f"{base}/checkpoint")
     return curated_feed(spark, f"{base}/fixes")
 
 
