@@ -39,12 +39,6 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files
     return reader.parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_available(stream: DataFrame, mode: str, batch_fn, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
