@@ -57,3 +57,17 @@ def test_wellformed_reader_is_stable_under_pruning(spark, scratch):
     assert sorted(r.id for r in df.collect()) == [1, 4]
     assert df.count() == 2
     assert sorted(r.id for r in df.select("id").collect()) == [1, 4]
+
+
+def test_string_scan_renames_by_position_then_types(spark, scratch):
+    from wayfarer.functions.columns import cast_columns
+    from wayfarer.sources.csv import read_csv_strings
+    from wayfarer.sources.tables import FIX_SCHEMA
+
+    path = os.path.join(scratch, "fixes.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1,7,-1.5,2.5,2009-01-01 10:00:00,2009-01-01 10:00:09\n2,7,,2.5,bad,2009-01-01 10:00:09\n")
+    raw = read_csv_strings(spark, path, ["id", "oid", "lon", "lat", "time", "received"])
+    assert raw.columns == ["id", "oid", "lon", "lat", "time", "received"]
+    typed = sorted(tuple(r) for r in cast_columns(raw, FIX_SCHEMA, lenient=True).collect())
+    assert typed[0][:4] == (1, 7, -1.5, 2.5) and typed[1][2] is None and typed[1][4] is None
