@@ -146,3 +146,14 @@ def test_radius_sums_never_fall_as_radius_grows(spark):
         totals.append({(row.x, row.y): row.w for row in out.collect()})
     for small, big in zip(totals, totals[1:]):
         assert all(big.get(k, 0) >= v for k, v in small.items())
+
+
+def test_zero_radius_with_a_hot_point_is_split(spark):
+    left = [(5.0, 5.0), (6.0, 6.0)]
+    right = [(5.0, 5.0)] * 50 + [(6.0, 6.0), (7.0, 7.0)]
+    ldf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(left)], "lid long, lx double, ly double")
+    rdf = spark.createDataFrame([(i % 3, x, y) for i, (x, y) in enumerate(right)], "rid long, rx double, ry double")
+    out = distance_join(ldf, rdf, 0.0, left_xy=("lx", "ly"), right_xy=("rx", "ry"), rows_per_task=2)
+    got = Counter((r.lid, r.rid) for r in out.collect())
+    want = Counter((i, j % 3) for i, a in enumerate(left) for j, b in enumerate(right) if a == b)
+    assert got == want

@@ -91,7 +91,8 @@ def distance_join(
     # on the map side before any shuffle.
     right = right.groupBy(*rcols).agg(F.count(F.lit(1)).alias("_copies"))
     if r == 0:
-        joined = left.join(right, (left[lx] == right[rx]) & (left[ly] == right[ry]), "inner")
+        # Equal points only: the coordinates themselves are the join key, hot ones split.
+        joined = salted_join(right, left, [rx, ry], [lx, ly], rows_per_task)
     else:
         c = float(r) * (1.0 + PAD)
         big = right.withColumn("_gx", grid_cell(rx, c)).withColumn("_gy", grid_cell(ry, c))
