@@ -68,6 +68,7 @@ def ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fix_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the upload lines and return the quarantined ones with their reasons."""
     source = table_path(data_dir, FIX_LINES)
     path = keyed_path(spark, "fix_lines_ingest", source)
     ingest(classify_fix_lines(read_table(spark, data_dir, FIX_LINES)), path)
@@ -84,6 +85,7 @@ def ingest_poi_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the POI lines and return the quarantined ones with their reasons."""
     source = table_path(data_dir, POI_LINES)
     path = keyed_path(spark, "poi_lines_ingest", source)
     ingest(classify_poi_lines(read_table(spark, data_dir, POI_LINES)), path)

@@ -124,10 +124,12 @@ def quadtree_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_bernoulli_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 10 % Bernoulli sample of the fixes."""
     return bernoulli_sample(read_fixes(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def sample_with_replacement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable Poisson(0.1) sample of the fixes with replacement."""
     return poisson_sample(read_fixes(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 

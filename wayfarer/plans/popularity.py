@@ -195,6 +195,7 @@ def distance_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_self_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered pair of POIs within 100 m, self pairs included."""
     return poi_pairs(read_pois(spark, data_dir))
 
 

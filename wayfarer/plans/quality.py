@@ -117,10 +117,12 @@ def merge_batch(batch: DataFrame, path: str) -> DataFrame:
 # Jobs over a data folder.
 
 def distinct_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-row distinct fixes."""
     return distinct_rows(read_fixes(spark, data_dir))
 
 
 def curate_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each fix once at its first arrival and return the stored table."""
     return curate(read_fixes(spark, data_dir), fresh_path(spark, "curated_fixes"))
 
 

@@ -71,6 +71,7 @@ def circle_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quadrant_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes in the city rectangle with their quadrant."""
     return quadrants_in_box(read_fixes(spark, data_dir))
 
 

@@ -193,6 +193,7 @@ def _place(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def stream_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fixes into the live workday presence report and return it."""
     base = _place(spark, "workday_hourly_presence", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     report = workday_hourly_presence_stream(stream)
@@ -201,6 +202,7 @@ def stream_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_on_time_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fixes into the on-time and late hourly counts and return them."""
     base = _place(spark, "on_time_hourly_counts", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     report = on_time_hourly_counts_stream(stream)
@@ -210,6 +212,7 @@ def stream_on_time_hourly_counts_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fixes into the monthly POI popularity report and return it."""
     base = _place(spark, "poi_monthly_popularity", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     pois = spark.read.schema(POI_SCHEMA).parquet(f"{data_dir.rstrip('/')}/poi_places.parquet")
@@ -219,6 +222,7 @@ def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fixes through the live dedupe and return the deduplicated feed."""
     base = _place(spark, "dedupe_fixes", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     run_available(first_arrivals_stream(stream), "update", dedupe_sink(f"{base}/fixes"), f"{base}/checkpoint")
@@ -226,6 +230,7 @@ def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the upload lines into the ingested table and return its valid fixes."""
     base = _place(spark, "ingest_fix_lines", data_dir)
     stream = table_stream(spark, data_dir, "fix_lines", LINE_SCHEMA)
     run_available(stream, "append", ingest_sink(f"{base}/lines"), f"{base}/checkpoint")
