@@ -81,26 +81,33 @@ def trip_endpoint_density(fixes: DataFrame, cell: float = city.DENSITY_CELL) ->
 # Jobs over a data folder.
 
 def trajectory_endpoints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trajectory's first and last fix inside the rectangle with their quadrants, one row
+    per combination of tied start and end fixes."""
     return trajectory_endpoints(read_fixes(spark, data_dir))
 
 
 def trajectory_endpoints_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One start and one end per trajectory, ties broken by (time, lon, lat)."""
     return trajectory_endpoints_one(read_fixes(spark, data_dir))
 
 
 def same_quadrant_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint rows (ties multiplied) starting and ending in the same quadrant, or not."""
     return same_quadrant_counts(read_fixes(spark, data_dir))
 
 
 def same_quadrant_counts_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories whose single start and end lie in the same quadrant, or not."""
     return same_quadrant_counts_one(read_fixes(spark, data_dir))
 
 
 def od_quadrant_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories per (start quadrant, end quadrant)."""
     return od_quadrant_matrix(read_fixes(spark, data_dir))
 
 
 def trip_endpoint_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectory starts and ends per grid cell, anywhere, one start and end per trajectory."""
     return trip_endpoint_density(read_fixes(spark, data_dir))
 
 

@@ -63,6 +63,7 @@ def ingest_file_report(lines: DataFrame) -> DataFrame:
 # Jobs over a data folder.
 
 def ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse trajectory lines into typed fixes at ``path``; return the typed table."""
     source = table_path(data_dir, FIX_LINES)
     return ingest_fix_lines(read_table(spark, data_dir, FIX_LINES), keyed_path(spark, "fix_lines_ingest", source))
 
@@ -76,10 +77,13 @@ def fix_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: processed lines, valid, invalid and skipped ones, and the time range
+    of its valid fixes."""
     return ingest_file_report(read_table(spark, data_dir, FIX_LINES))
 
 
 def ingest_poi_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse POI lines into typed POIs at ``path``; return the typed table."""
     source = table_path(data_dir, POI_LINES)
     return ingest_poi_lines(read_table(spark, data_dir, POI_LINES), keyed_path(spark, "poi_lines_ingest", source))
 

@@ -96,18 +96,22 @@ def quadtree_tiles(
 # Jobs over a data folder.
 
 def spatial_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tile every fix with a point and store the fixes by tile at ``path``; return the table."""
     return spatial_partition(read_fixes(spark, data_dir), fresh_path(spark, "fixes_by_tile"))
 
 
 def approx_spatial_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tile with approximate quantile cuts, store by tile, and summarise each tile."""
     return approx_spatial_partition(read_fixes(spark, data_dir), fresh_path(spark, "fixes_by_approx_tile"))
 
 
 def partition_mbrs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rectangle, width, height and row count of every non-empty tile (exact cuts)."""
     return partition_mbrs(read_fixes(spark, data_dir))
 
 
 def partition_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample the point fixes with replacement, tile the sample and report tile rectangles."""
     return partition_overview(read_fixes(spark, data_dir), fresh_path(spark, "partition_overview"))
 
 
@@ -120,6 +124,7 @@ def box_range_on_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quadtree_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf cells of a quadtree over the city square, split where they hold too many fixes."""
     return quadtree_tiles(read_fixes(spark, data_dir))
 
 

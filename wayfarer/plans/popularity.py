@@ -171,26 +171,33 @@ def poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_monthly_popularity_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly popularity at every radius of ``radii``, in one plan over shared inputs."""
     return poi_monthly_popularity_sweep(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def poi_monthly_top_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most visited POI locations of each month, ranked by count, lon, lat."""
     return poi_monthly_top_k(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def poi_radius_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (POI, fix) pairs within each radius, any time."""
     return poi_radius_sweep(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def poi_visit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every POI with a point: distinct trajectories and distinct fixes within ``r``."""
     return poi_visit_counts(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def restaurant_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant in the rectangle and hour of day: distinct trajectories within ``r`` on
+    workdays, dates pooled."""
     return restaurant_hourly_presence(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def distance_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (left row, right row) pair at Euclidean distance <= ``r``."""
     return poi_fix_pairs(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 

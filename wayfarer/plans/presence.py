@@ -108,30 +108,37 @@ def fix_calendar_enrichment(fixes: DataFrame) -> DataFrame:
 # Jobs over a data folder.
 
 def workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of day, trajectories near the place on Monday to Friday, dates pooled."""
     return workday_hourly_presence(read_fixes(spark, data_dir))
 
 
 def workday_hourly_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the hourly workday counts over the hours that have one; null if none."""
     return workday_hourly_average(read_fixes(spark, data_dir))
 
 
 def approx_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``workday_hourly_presence`` with a HyperLogLog++ estimate per hour."""
     return approx_workday_hourly_presence(read_fixes(spark, data_dir))
 
 
 def daily_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories near the place per calendar date and hour, every day of the week."""
     return daily_hourly_presence(read_fixes(spark, data_dir))
 
 
 def hourly_presence_by_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories near the place per weekday (1 Monday .. 7 Sunday) and hour."""
     return hourly_presence_by_weekday(read_fixes(spark, data_dir))
 
 
 def monthly_box_trajectories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trajectory ids seen in the rectangle per 'yyyy-MM' month."""
     return monthly_box_trajectories(read_fixes(spark, data_dir))
 
 
 def fix_calendar_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed fix with weekday name, 'dd-MM-yyyy' date, 'MM' month, 'yyyy' year and hour."""
     return fix_calendar_enrichment(read_fixes(spark, data_dir))
 
 

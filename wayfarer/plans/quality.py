@@ -138,22 +138,29 @@ def merge_fix_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fix_quality_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows, missing positions, non-finite positions, missing times, exact copies and
+    re-sent rows."""
     return fix_quality_summary(read_fixes(spark, data_dir))
 
 
 def late_arrival_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 'yyyy-MM' month of ``time``: rows, rows received over an hour late and over a day
+    late."""
     return late_arrival_summary(read_fixes(spark, data_dir))
 
 
 def object_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per object: distinct trajectories, rows, and first and last fix time."""
     return object_activity(read_fixes(spark, data_dir))
 
 
 def trajectory_bounding_boxes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (id, oid): bounding rectangle and row count of its point fixes."""
     return trajectory_bounding_boxes(read_fixes(spark, data_dir))
 
 
 def trajectory_time_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trajectory id: earliest and latest non-null fix time."""
     return trajectory_time_span(read_fixes(spark, data_dir))
 
 
