@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
