@@ -13,7 +13,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -24,17 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from wayfarer.llm.corpus import read_table
+from wayfarer.llm.corpus import read_table, slices
 
 WORD_END = "</w>"
 # Characters whose lower case, splitting and composition need no library call.
 SIMPLE = re.compile("[!-~À-ÖØ-öø-ɏ]+")
 SIMPLE_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+")
-# Pieces of words remembered per Python worker, at most about 0.3 GB with the words that hold
+# Pieces of words remembered per Python worker, about 0.2 GB with the words that hold
 # them. A full memory is emptied; results never depend on it.
-REMEMBERED_PIECES = 600_000
-# Bytes of text that a task works on at a time.
-SLICE_BYTES = 8_000_000
+REMEMBERED_PIECES = 400_000
 # Later than every merge.
 NEVER = 1 << 60
 
@@ -121,8 +119,8 @@ class TrieEncoder:
             del last[depth + 1 :], starts[depth + 1 :], codes[depth + 1 :]
             for end in range(depth + 1, size + 1):
                 table = final if end == size else inner
-                # One start fits; most often the last token just grows by a letter.
-                for start in (starts[end - 1], *range(max(0, end - longest), end)):
+                # One start fits: most often the last token grows by a letter, or a short one begins.
+                for start in (starts[end - 1], *range(end - 1, max(0, end - longest) - 1, -1)):
                     token = table.get(piece[start:end])
                     if token is None:
                         continue
@@ -194,17 +192,6 @@ class TrieEncoder:
         return " ".join(map(self.names.__getitem__, memoryview(ids).cast("I")))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of texts of about ``SLICE_BYTES``, which bounds a task's memory; no text is cut."""
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
-        yield texts.slice(start, end - start)
-        start = end
-
-
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TrieEncoder:
     """The encoder of a vocabulary file, built once per Python worker."""
@@ -232,7 +219,8 @@ def decode(ids: Column, path: str | None = None) -> Column:
     @arrow_udf("string")
     def decoded(packed: pa.Array) -> pa.Array:
         names = encoder(path)
-        return pa.array((None if x is None else names.decode(x) for x in packed.to_pylist()), pa.string())
+        done = [pa.array([None if x is None else names.decode(x) for x in part.to_pylist()], pa.string()) for part in slices(packed)]
+        return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
     return decoded(ids)
 

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+# Bytes of text that a task works on at a time.
+SLICE_BYTES = 4_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
@@ -16,3 +24,14 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of values of about ``SLICE_BYTES``, which bounds a task's memory; no value is cut."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        yield texts.slice(start, end - start)
+        start = end
