@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from wayfarer.llm.components import component_roots
-from wayfarer.llm.corpus import read_table
+from wayfarer.llm.corpus import read_table, unused_name
 from wayfarer.session import materialize
 
 SHINGLE_WORDS = 3
@@ -119,6 +119,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
     return marked.join(components, "bits").select(key, hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents with one of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Repeated ids count as one document. Those without an id are told apart by their texts and come
+    first in their group.
+    """
+    key = unused_name("key", docs)
+    nameless = F.lit(-(1 << 62)) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    keyed = docs.withColumn(key, F.coalesce("doc_id", nameless))
+    kept = near_duplicates(keyed.select(key, "text"), key).where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(kept, key).dropDuplicates([key]).select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
