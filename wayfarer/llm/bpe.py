@@ -30,9 +30,11 @@ WORD_END = "</w>"
 # Characters whose lower case, splitting and composition need no library call.
 SIMPLE = re.compile("[!-~À-ÖØ-öø-ɏ]+")
 SIMPLE_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+")
-# Pieces of words remembered per Python worker, about 0.2 GB with the words that hold
-# them. A full memory is emptied; results never depend on it.
-REMEMBERED_PIECES = 400_000
+# What a Python worker keeps between slices of text, about 0.1 GB; results never depend on it.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_BORDERS = 300_000
+# Bytes of text whose distinct words are encoded together.
+ENCODED_BYTES = 8_000_000
 # Later than every merge.
 NEVER = 1 << 60
 
@@ -79,7 +81,6 @@ class TrieEncoder:
         self.names = [""] * len(self.packed)
         for name, i in (self.ids | self.special).items():
             self.names[i] = name
-        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     def _reachable(self, token: int) -> bool:
@@ -106,11 +107,12 @@ class TrieEncoder:
             else:
                 right_ends, right = b[0], b[1]
 
-    def _insert(self, pieces: Iterable[str]) -> None:
+    def _insert(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Encode distinct pieces in sorted order, which is the depth-first order of their trie."""
         borders, inner, final, packed, longest = self.borders, self.inner, self.final, self.packed, self.longest
         # Per depth: the last token of the prefix, where that token starts, and all ids so far.
         last, starts, codes, before = [-1], [0], [b""], ""
+        encoded: dict[str, bytes] = {}
         for piece in sorted(pieces):
             size = len(piece)
             depth, most = 0, min(size - 1, len(last) - 1)
@@ -135,12 +137,13 @@ class TrieEncoder:
                 else:
                     raise ValueError(f"no encoding for {piece[:end]!r}")
                 if end == size:
-                    self.pieces[piece] = codes[start] + packed[token]
+                    encoded[piece] = codes[start] + packed[token]
                 else:
                     last.append(token)
                     starts.append(start)
                     codes.append(codes[start] + packed[token])
             before = piece
+        return encoded
 
     def _split(self, word: str) -> list[str | int]:
         """The pieces that merges never cross, as byte letters; special tokens as their ids."""
@@ -158,28 +161,32 @@ class TrieEncoder:
     def _as_letters(self, piece: str) -> str:
         return piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
 
-    def _learn(self, words: list[str]) -> list[bytes]:
+    def _learn(self, words: list[str], counts: list[int]) -> list[bytes]:
         """The ids of distinct words, from memory or else by one walk over the trie of the rest."""
-        if len(self.pieces) > REMEMBERED_PIECES:
-            for memory in (self.words, self.pieces, self.borders):
-                memory.clear()
+        if len(self.borders) > REMEMBERED_BORDERS:
+            self.borders.clear()
         found = list(map(self.words.get, words))
-        new = {w: self._split(w) for w, ids in zip(words, found) if ids is None}
-        self._insert({p for split in new.values() for p in split if type(p) is str and p not in self.pieces})
-        pieces, packed = self.pieces, self.packed
-        for word, split in new.items():
-            self.words[word] = b"".join([pieces[p] if type(p) is str else packed[p] for p in split])
-        return [self.words[w] if ids is None else ids for w, ids in zip(words, found)]
+        new = [n for n, ids in enumerate(found) if ids is None]
+        split = [self._split(words[n]) for n in new]
+        pieces = self._insert({p for parts in split for p in parts if type(p) is str})
+        packed = self.packed
+        for n, parts in zip(new, split):
+            found[n] = b"".join([pieces[p] if type(p) is str else packed[p] for p in parts])
+            # Most new words never come again; those that recur soon are worth keeping.
+            if counts[n] > 1 and len(self.words) < REMEMBERED_WORDS:
+                self.words[words[n]] = found[n]
+        return found
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
-        done = [self._encode(part) for part in slices(texts.fill_null(""))]
+        done = [self._encode(part) for part in slices(texts.fill_null(""), ENCODED_BYTES)]
         return pa.concat_arrays(done) if done else pa.array([], pa.binary())
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._learn(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)).tolist()
+        ids = pa.array(self._learn(coded.dictionary.to_pylist(), counts), pa.binary()).take(coded.indices)
         # The words' ids lie one after the other, so a text's ids run from its first to its last word.
         ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
         bounds = np.asarray(words.offsets)

@@ -26,12 +26,12 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     return name
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of values of about ``SLICE_BYTES``, which bounds a task's memory; no value is cut."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of values of about ``most`` bytes, which bounds a task's memory; no value is cut."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
         yield texts.slice(start, end - start)
         start = end
