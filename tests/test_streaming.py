@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wayfarer.operators.dedupe import first_arrivals
+from wayfarer.plans import ingest, popularity, presence, quality
 from wayfarer.plans.presence import workday_hourly_presence
 from wayfarer.sources.lines import classify_fix_lines
 from wayfarer.sources.tables import FIX_SCHEMA, FIXES
@@ -40,12 +41,14 @@ def _fix_rows(n=600, seed=1):
 
 
 def _write_parts(folder, table, rows, schema, parts, start=0):
+    folder = os.path.join(folder, f"{table}.parquet")
+    os.makedirs(folder, exist_ok=True)
     size = (len(rows) + parts - 1) // parts
     for k in range(parts):
         chunk = rows[k * size:(k + 1) * size]
         cols = list(zip(*chunk)) if chunk else [[] for _ in schema]
         pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema),
-                       os.path.join(folder, f"{table}-{start + k:03d}.parquet"))
+                       os.path.join(folder, f"part-{start + k:03d}.parquet"))
 
 
 def _rows(df):
@@ -102,11 +105,44 @@ def test_streamed_lines_equal_batch_ingestion(spark, scratch):
     src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     os.makedirs(src)
     _write_parts(src, "fix_lines", lines[:5], schema, 2)
-    jobs.run_available(jobs.table_stream(spark, src, "fix_lines", jobs.LINE_SCHEMA, 1), "append", jobs.ingest_sink(out), ck)
-    _write_parts(src, "fix_lines", lines[5:], schema, 1, start=2)
-    jobs.run_available(jobs.table_stream(spark, src, "fix_lines", jobs.LINE_SCHEMA, 1), "append", jobs.ingest_sink(out), ck)
-    streamed = jobs.current_lines(spark, out).where("outcome = 'valid'").select("file_name", "line_no", "id", "oid", "lon", "lat", "time")
+    stream = lambda: jobs.least_lines_stream(jobs.table_stream(spark, src, "fix_lines", jobs.LINE_SCHEMA, 1))
+    jobs.run_available(stream(), "update", jobs.ingest_sink(out), ck)
+    _write_parts(src, "fix_lines", lines[5:] + lines[:2], schema, 2, start=2)
+    jobs.run_available(stream(), "update", jobs.ingest_sink(out), ck)
+    streamed = jobs.ingested(spark, out, "valid").select("file_name", "line_no", "id", "oid", "lon", "lat", "time")
+    rejected = jobs.ingested(spark, out, "invalid").select("file_name", "line_no", "reason")
+    assert _rows(rejected) == [("f1", 4, "bad_time")]
     batch = classify_fix_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
     expected = batch.where("outcome = 'valid'").select("file_name", "line_no", "id", "oid", "lon", "lat", "time")
     assert _rows(streamed) == _rows(expected)
     assert len(_rows(expected)) == 3
+
+
+POI_ARROW = pa.schema([("id", pa.int64()), ("tags", pa.string()), ("lon", pa.float64()), ("lat", pa.float64())])
+LINE_ARROW = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+
+
+def test_every_job_resumes_in_a_new_session(spark, scratch):
+    """Each job runs in one session, more files arrive, and another session ends with what the
+    batch job gives over all rows."""
+    rows = _fix_rows(500, seed=3)
+    lines = [(f"f{i % 9}", i, f"{r[0]},{r[1]},{r[2]},{r[3]},{r[4]}" if i % 7 else "made-up junk") for i, r in enumerate(rows)]
+    _write_parts(scratch, "poi_places", [(1, "a", -322357.0, 4463408.0), (2, None, -322300.0, 4463500.0)], POI_ARROW, 1)
+    pairs = [
+        (jobs.stream_workday_hourly_presence_job, presence.workday_hourly_presence_job),
+        (jobs.stream_dedupe_fixes_job, quality.curate_fixes_job),
+        (jobs.stream_ingest_fix_lines_job, ingest.ingest_fix_lines_job),
+        (jobs.stream_poi_monthly_popularity_job, popularity.poi_monthly_popularity_job),
+    ]
+    sessions = [spark.newSession(), spark.newSession()]
+    for session, part in zip(sessions, (slice(0, 300), slice(300, None))):
+        session.conf.set("spark.wayfarer.state.dir", os.path.join(scratch, "state"))
+        session.conf.set("spark.sql.shuffle.partitions", "4")
+        _write_parts(scratch, FIXES, rows[part], FIX_ARROW, 2, start=part.start)
+        _write_parts(scratch, "fix_lines", lines[part], LINE_ARROW, 2, start=part.start)
+        results = [_rows(job(session, scratch)) for job, _ in pairs]
+        on_time = jobs.stream_on_time_hourly_counts_job(session, scratch).agg(F.sum("on_time"), F.sum("late")).first()
+    for result, (_, batch) in zip(results, pairs):
+        assert result == _rows(batch(spark, scratch))
+    late = sum(r[5] > r[4] + dt.timedelta(hours=1) for r in rows)
+    assert tuple(on_time) == (len(rows) - late, late)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from wayfarer.functions.geometry import col
 
 # Whole-second wall-clock timestamps as uploads write them.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def cast_columns(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:

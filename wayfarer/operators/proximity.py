@@ -25,7 +25,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geometry import grid_cell, is_point, within
+from wayfarer.functions.geometry import is_point, within
 from wayfarer.operators.skew import DEFAULT_ROWS_PER_TASK, expand_copies, salted_join
 
 # Cell padding for distance_join: a cell of side r * (1 + PAD) keeps every pair at
@@ -34,6 +34,10 @@ PAD = 1e-9
 
 DEFAULT_FINE = 4
 
+# Beyond this many cells from the origin neighbouring doubles lie further apart than a radius,
+# so only equal coordinates can match.
+FAR_CELLS = float(1 << 50)
+
 
 def offsets_array(offsets) -> F.Column:
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])
@@ -62,6 +66,14 @@ def offset_classes(fine: int) -> tuple[tuple, tuple]:
     return tuple(inside), tuple(ring)
 
 
+def join_cell(v, size: float) -> F.Column:
+    """The grid cell of a coordinate; far from the origin, a cell of its own for each value,
+    drawn from a range that ordinary cells and their neighbours never reach."""
+    v = F.col(v) if isinstance(v, str) else v
+    alone = F.lit(1 << 60) + F.xxhash64(v).bitwiseAND(F.lit((1 << 48) - 1)) * F.lit(1 << 10)
+    return F.when(F.abs(v) < F.lit(FAR_CELLS * size), F.floor(v / F.lit(float(size)))).otherwise(alone)
+
+
 def points_only(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(is_point(x, y))
 
@@ -95,11 +107,11 @@ def distance_join(
         joined = salted_join(right, left, [rx, ry], [lx, ly], rows_per_task)
     else:
         c = float(r) * (1.0 + PAD)
-        big = right.withColumn("_gx", grid_cell(rx, c)).withColumn("_gy", grid_cell(ry, c))
+        big = right.withColumn("_gx", join_cell(rx, c)).withColumn("_gy", join_cell(ry, c))
         small = (
             left.withColumn("_o", F.explode(offsets_array(NEIGHBOURS)))
-            .withColumn("_nx", grid_cell(lx, c) + F.col("_o.dx"))
-            .withColumn("_ny", grid_cell(ly, c) + F.col("_o.dy"))
+            .withColumn("_nx", join_cell(lx, c) + F.col("_o.dx"))
+            .withColumn("_ny", join_cell(ly, c) + F.col("_o.dy"))
             .drop("_o")
         )
         joined = salted_join(big, small, ["_gx", "_gy"], ["_nx", "_ny"], rows_per_task)
@@ -111,15 +123,16 @@ def distance_join(
 def _rect_distances(x, y, gx, gy, c: float, slack: float):
     """Squared least and greatest distance from point (x, y) to cell (gx, gy) of side ``c``,
     the cell widened by ``slack`` on every side to cover rounding in cell indices."""
-    x0 = gx * F.lit(c) - F.lit(slack)
-    x1 = (gx + F.lit(1)) * F.lit(c) + F.lit(slack)
-    y0 = gy * F.lit(c) - F.lit(slack)
-    y1 = (gy + F.lit(1)) * F.lit(c) + F.lit(slack)
-    zero = F.lit(0.0)
-    nx = F.greatest(x0 - x, x - x1, zero)
-    ny = F.greatest(y0 - y, y - y1, zero)
-    fx = F.greatest(F.abs(x - x0), F.abs(x - x1))
-    fy = F.greatest(F.abs(y - y0), F.abs(y - y1))
+
+    def axis(v, cell):
+        low, high = cell * F.lit(c) - F.lit(slack), (cell + F.lit(1)) * F.lit(c) + F.lit(slack)
+        near, far = F.greatest(low - v, v - high, F.lit(0.0)), F.greatest(F.abs(v - low), F.abs(v - high))
+        # A cell far from the origin holds one value: at no distance from itself.
+        alone = F.when(cell == join_cell(v, c), F.lit(0.0)).otherwise(F.lit(float("inf")))
+        ordinary = F.abs(v) < F.lit(FAR_CELLS * c)
+        return F.when(ordinary, near).otherwise(alone), F.when(ordinary, far).otherwise(alone)
+
+    (nx, fx), (ny, fy) = axis(x, gx), axis(y, gy)
     return nx * nx + ny * ny, fx * fx + fy * fy
 
 
@@ -160,12 +173,12 @@ def radius_sums(
     slack = c * 1e-6 + 1e-6
     inside, ring = offset_classes(fine)
 
-    left = points_only(left, lx, ly).withColumn("_lx", grid_cell(lx, c)).withColumn("_ly", grid_cell(ly, c))
+    left = points_only(left, lx, ly).withColumn("_lx", join_cell(lx, c)).withColumn("_ly", join_cell(ly, c))
     w = F.col(weight) if weight else F.lit(1).cast("long")
     right = points_only(right, rx, ry).select(
         F.col(rx).alias("_px"), F.col(ry).alias("_py"), *keys, w.alias("_pw")
     )
-    right = right.withColumn("_gx", grid_cell("_px", c)).withColumn("_gy", grid_cell("_py", c))
+    right = right.withColumn("_gx", join_cell("_px", c)).withColumn("_gy", join_cell("_py", c))
     cell_totals = right.groupBy("_gx", "_gy", *keys).agg(F.sum("_pw").alias("_cw"))
 
     # Cells every point of the left cell sees whole: pushed to that cell, one lookup per row.

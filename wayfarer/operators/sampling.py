@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from wayfarer.operators.skew import expand_copies
 
 MANTISSA = (1 << 53) - 1
+# Beyond this, exp(-mean) has too few digits to start the distribution from.
+MAX_MEAN = 700
 
 
 def keyed_uniform(seed: int, *cols) -> Column:
@@ -45,11 +47,13 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 def poisson_thresholds(mean: float, tail: float = 1e-15) -> list[float]:
     """Cumulative probabilities P(K <= k) of a Poisson(``mean``) for k = 0, 1, ...,
     until the remaining tail is below ``tail``."""
+    if mean > MAX_MEAN:
+        raise ValueError(f"a row can be drawn {MAX_MEAN} times on average at most")
     out, term, total, k = [], math.exp(-mean), 0.0, 0
     while True:
         total += term
         out.append(total)
-        if 1.0 - total < tail or k > 10_000:
+        if 1.0 - total < tail or k > mean and term < tail:
             return out
         k += 1
         term *= mean / k

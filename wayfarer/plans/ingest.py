@@ -1,10 +1,9 @@
 """Ingestion of raw upload lines into typed tables with a quarantine for bad lines.
 
 One pass classifies every line and writes the valid and the invalid lines in one job, as
-two folders of one table partitioned by outcome. The target folder is derived from the
-source path and overwritten as a whole, so rerunning an ingestion after a stop leaves the
-same rows, never duplicates. The per-file report is aggregated from the same
-classification.
+two folders of one table partitioned by outcome. Every run writes a folder of its own and
+returns it once complete, so a rerun after a stop adds no row to an earlier result and takes
+none from it. The per-file report is aggregated from the same classification.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.session import keyed_path
+from wayfarer.session import fresh_path
 from wayfarer.sources.lines import INVALID, SKIPPED, VALID, classify_fix_lines, classify_poi_lines
-from wayfarer.sources.tables import FIX_LINES, POI_LINES, read_table, table_path
+from wayfarer.sources.tables import FIX_LINES, POI_LINES, read_table
 
 FIX_COLUMNS = ["file_name", "line_no", "id", "oid", "lon", "lat", "time"]
 FIX_QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
@@ -22,26 +21,22 @@ POI_COLUMNS = ["line_no", "id", "tags", "lon", "lat"]
 POI_QUARANTINE_COLUMNS = ["line_no", "line", "reason"]
 
 
-def ingest(classified: DataFrame, path: str) -> None:
-    """Write valid and invalid lines as ``outcome=valid`` and ``outcome=invalid`` folders."""
+def ingest(classified: DataFrame, path: str) -> DataFrame:
+    """Write valid and invalid lines as ``outcome=valid`` and ``outcome=invalid`` folders of a
+    new table at ``path``; return the table, which may have no rows."""
     # Each task writes its own rows of both outcomes; no shuffle onto the few outcome values.
-    classified.where(F.col("outcome") != SKIPPED).write.mode("overwrite").partitionBy("outcome").parquet(path)
-
-
-def stored(spark: SparkSession, path: str, outcome: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == outcome).select(*columns)
+    classified.where(F.col("outcome") != SKIPPED).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return classified.sparkSession.read.schema(classified.schema).parquet(path)
 
 
 def ingest_fix_lines(lines: DataFrame, path: str) -> DataFrame:
     """Parse trajectory lines into typed fixes at ``path``; return the typed table."""
-    ingest(classify_fix_lines(lines), path)
-    return stored(lines.sparkSession, path, VALID, FIX_COLUMNS)
+    return ingest(classify_fix_lines(lines), path).where(F.col("outcome") == VALID).select(*FIX_COLUMNS)
 
 
 def ingest_poi_lines(lines: DataFrame, path: str) -> DataFrame:
     """Parse POI lines into typed POIs at ``path``; return the typed table."""
-    ingest(classify_poi_lines(lines), path)
-    return stored(lines.sparkSession, path, VALID, POI_COLUMNS)
+    return ingest(classify_poi_lines(lines), path).where(F.col("outcome") == VALID).select(*POI_COLUMNS)
 
 
 def ingest_file_report(lines: DataFrame) -> DataFrame:
@@ -64,16 +59,13 @@ def ingest_file_report(lines: DataFrame) -> DataFrame:
 
 def ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse trajectory lines into typed fixes at ``path``; return the typed table."""
-    source = table_path(data_dir, FIX_LINES)
-    return ingest_fix_lines(read_table(spark, data_dir, FIX_LINES), keyed_path(spark, "fix_lines_ingest", source))
+    return ingest_fix_lines(read_table(spark, data_dir, FIX_LINES), fresh_path(spark, "fix_lines_ingest"))
 
 
 def fix_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the upload lines and return the quarantined ones with their reasons."""
-    source = table_path(data_dir, FIX_LINES)
-    path = keyed_path(spark, "fix_lines_ingest", source)
-    ingest(classify_fix_lines(read_table(spark, data_dir, FIX_LINES)), path)
-    return stored(spark, path, INVALID, FIX_QUARANTINE_COLUMNS)
+    lines = ingest(classify_fix_lines(read_table(spark, data_dir, FIX_LINES)), fresh_path(spark, "fix_lines_ingest"))
+    return lines.where(F.col("outcome") == INVALID).select(*FIX_QUARANTINE_COLUMNS)
 
 
 def ingest_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +76,13 @@ def ingest_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_poi_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse POI lines into typed POIs at ``path``; return the typed table."""
-    source = table_path(data_dir, POI_LINES)
-    return ingest_poi_lines(read_table(spark, data_dir, POI_LINES), keyed_path(spark, "poi_lines_ingest", source))
+    return ingest_poi_lines(read_table(spark, data_dir, POI_LINES), fresh_path(spark, "poi_lines_ingest"))
 
 
 def poi_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the POI lines and return the quarantined ones with their reasons."""
-    source = table_path(data_dir, POI_LINES)
-    path = keyed_path(spark, "poi_lines_ingest", source)
-    ingest(classify_poi_lines(read_table(spark, data_dir, POI_LINES)), path)
-    return stored(spark, path, INVALID, POI_QUARANTINE_COLUMNS)
+    lines = ingest(classify_poi_lines(read_table(spark, data_dir, POI_LINES)), fresh_path(spark, "poi_lines_ingest"))
+    return lines.where(F.col("outcome") == INVALID).select(*POI_QUARANTINE_COLUMNS)
 
 
 # DuckDB reference queries over the same tables, used by the tests.

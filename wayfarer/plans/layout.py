@@ -6,17 +6,21 @@ later box queries skip whole tiles, and the tile rectangles show how the points
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfarer.functions.geometry import Box, is_point
 from wayfarer.operators.selection import box_range
 from wayfarer.operators.sampling import bernoulli_sample, poisson_sample
 from wayfarer.operators.tiling import assign_tiles, quadtree_leaves, tile_rectangles, write_by_tile
 from wayfarer.plans import city
-from wayfarer.session import fresh_path, materialize
+from wayfarer.session import fresh_path, materialize, output_path
 from wayfarer.sources.csv import write_headerless
-from wayfarer.sources.tables import FIX_COLUMNS, read_fixes
+from wayfarer.sources.tables import FIX_COLUMNS, FIX_SCHEMA, FIXES, read_fixes, table_path
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
@@ -26,8 +30,13 @@ def spatial_partition(fixes: DataFrame, path: str, n: int = city.TILES, exact: b
     """Tile every fix with a point and store the fixes by tile at ``path``; return the table."""
     tiled = assign_tiles(fixes.where(is_point("lon", "lat")), n, exact=exact)
     write_by_tile(tiled, path, tiles=n)
-    stored = fixes.sparkSession.read.parquet(path)
-    return stored.select(*FIX_COLUMNS, F.col("tile").cast("int").alias("tile"))
+    return read_by_tile(fixes.sparkSession, path)
+
+
+def read_by_tile(spark: SparkSession, path: str) -> DataFrame:
+    """The fixes stored by tile at ``path``, which may be none."""
+    schema = T.StructType([*FIX_SCHEMA.fields, T.StructField("tile", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def partition_mbrs(fixes: DataFrame, n: int = city.TILES) -> DataFrame:
@@ -68,6 +77,38 @@ def approx_spatial_partition(fixes: DataFrame, path: str, n: int = city.TILES) -
     return tile_rectangles(stored).select("tile", "count", "min_x", "max_x", "min_y", "max_y")
 
 
+def tiled_store(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a complete tiled store of the fixes as they are now.
+
+    The store's name holds a digest of the table's files with their sizes and times, so a
+    changed table gets a new store and an unchanged one is tiled once per shared folder. The
+    tile rectangles are written last; a store without them was interrupted and is left alone.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, FIXES))
+    listed = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    base = output_path(spark, "tiled_stores", f"{listed[0]}-{listed[1] & (1 << 64) - 1:016x}")
+    complete = _complete_stores(spark, base)
+    if complete:
+        return complete[0]
+    path = f"{base}/{uuid.uuid4().hex}"
+    stored = spatial_partition(read_fixes(spark, data_dir), f"{path}/fixes")
+    # One file, so that the rectangles are there as a whole or not at all.
+    tile_rectangles(stored).repartition(1).write.mode("errorifexists").parquet(f"{path}/tiles")
+    return path
+
+
+def _complete_stores(spark: SparkSession, base: str) -> list[str]:
+    """The stores under ``base`` whose tile rectangles are written."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.parquet")
+    try:
+        found = files.load(base).where(F.col("path").contains("/tiles/part-")).select("path").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(r.path.split("/tiles/part-")[0] for r in found)
+
+
 def box_range_on_tiles(stored: DataFrame, rectangles: DataFrame, box: Box = city.CITY_BOX) -> DataFrame:
     """Fixes in ``box`` read from a store partitioned by tile.
 
@@ -116,11 +157,9 @@ def partition_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_range_on_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fixes by tile with their tile rectangles, then answer the box query from the store."""
-    path = fresh_path(spark, "fixes_by_tile")
-    stored = spatial_partition(read_fixes(spark, data_dir), f"{path}/fixes")
-    tile_rectangles(stored).write.mode("errorifexists").parquet(f"{path}/tiles")
-    return box_range_on_tiles(spark.read.parquet(f"{path}/fixes"), spark.read.parquet(f"{path}/tiles"))
+    """Answer the box query from the fixes stored by tile; build that store on the first call."""
+    path = tiled_store(spark, data_dir)
+    return box_range_on_tiles(read_by_tile(spark, f"{path}/fixes"), spark.read.parquet(f"{path}/tiles"))
 
 
 def quadtree_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,21 +66,20 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wayfarer", *parts])
 
 
-def keyed_path(spark: SparkSession, kind: str, source: str) -> str:
-    """A path under the shared folder that is the same on every run for one ``source``,
-    for outputs that a rerun must replace or resume rather than duplicate."""
-    return output_path(spark, kind, hashlib.sha1(source.encode()).hexdigest()[:16])
+def state_path(spark: SparkSession, kind: str, source: str) -> str:
+    """Where a job keeps what its next run for the same ``source`` continues from.
+
+    The folder named by ``spark.wayfarer.state.dir`` outlives the session, so a new session
+    resumes. Without that setting every run gets a fresh folder and starts anew: old state
+    then never mixes with a table that was replaced under the same path.
+    """
+    folder = spark.conf.get("spark.wayfarer.state.dir", None)
+    if not folder:
+        return fresh_path(spark, kind)
+    return "/".join([folder.rstrip("/"), kind, hashlib.sha1(source.encode()).hexdigest()[:16]])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return output_path(spark, *parts, uuid.uuid4().hex)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -28,13 +28,14 @@ FIX_LINE_SCHEMA = T.StructType(
     ]
 )
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-
-# A POI field: quoted (doubled quotes inside) or unquoted (not starting with a quote).
-POI_FIELD = r'("(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
-POI_LINE = rf"^{POI_FIELD},{POI_FIELD},{POI_FIELD},{POI_FIELD}$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+CLOCK = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+
+# A POI field: quoted (doubled quotes inside) or unquoted (not starting with a quote). The
+# possessive repeats keep the regular expression from recursing once per character.
+POI_FIELD = r'("(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?)'
+POI_LINE = rf"^{POI_FIELD},{POI_FIELD},{POI_FIELD},{POI_FIELD}\z"
 
 VALID, INVALID, SKIPPED = "valid", "invalid", "skipped"
 

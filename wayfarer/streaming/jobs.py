@@ -1,8 +1,8 @@
 """Structured Streaming versions of ingestion, deduplication and the live reports.
 
-Sources are folders of Parquet files that grow as uploads arrive; ``pathGlobFilter``
-selects one table's files. Every query keeps its progress in a checkpoint folder under the
-shared folder, so a restart resumes where it stopped.
+Sources are Parquet tables, files or folders that grow as uploads arrive. With
+``spark.wayfarer.state.dir`` set, every query keeps its progress and its result there, so a new
+session resumes where the last one stopped; without it each run starts anew.
 
 Sinks are idempotent per micro-batch, because a batch interrupted by a failure is run
 again with the same id after a restart:
@@ -11,32 +11,32 @@ again with the same id after a restart:
   from the complete aggregate after each batch;
 - the deduplicated feed and the ingested lines are written to one folder per batch id
   (``batch=<id>``), overwritten if the batch runs again, so nothing is lost or doubled;
-  which fixes are new is decided from the state store, never by reading stored output.
+  which rows are new is decided from the state store, never by reading stored output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfarer.functions.calendar import hour_of_day, in_years, is_workday, month_label, year_label
-from wayfarer.functions.geometry import Circle, grid_cell, in_circle, is_point, within
-from wayfarer.operators.proximity import NEIGHBOURS, PAD, offsets_array
+from wayfarer.functions.geometry import Circle, in_circle, is_point, within
+from wayfarer.operators.proximity import NEIGHBOURS, PAD, join_cell, offsets_array
 from wayfarer.plans import city
-from wayfarer.session import keyed_path
-from wayfarer.sources.lines import INVALID, VALID, classify_fix_lines
-from wayfarer.sources.tables import FIX_KEY, FIX_SCHEMA, FIXES, POI_SCHEMA
+from wayfarer.session import state_path
+from wayfarer.sources.lines import FIX_LINE_SCHEMA, INVALID, SKIPPED, VALID, classify_fix_lines
+from wayfarer.sources.tables import FIX_KEY, FIX_LINES, FIX_SCHEMA, FIXES, POI_SCHEMA, table_path
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or ``<table>-*.parquet``)
-    arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a table of ``folder``: its one file, or the part files arriving in its folder."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, table))
 
 
 def run_available(stream: DataFrame, mode: str, batch_fn, checkpoint: str) -> None:
@@ -105,7 +105,7 @@ def poi_monthly_popularity_stream(
     located = seen.select(
         F.col("lon").alias("fx"), F.col("lat").alias("fy"),
         year_label("time").alias("year"), month_label("time").alias("month"),
-        grid_cell("lon", c).alias("_gx"), grid_cell("lat", c).alias("_gy"),
+        join_cell("lon", c).alias("_gx"), join_cell("lat", c).alias("_gy"),
     )
     places = (
         pois.where(is_point("lon", "lat"))
@@ -116,8 +116,8 @@ def poi_monthly_popularity_stream(
         .withColumn("_o", F.explode(offsets_array(NEIGHBOURS)))
         .select(
             "lon", "lat", "pois",
-            (grid_cell("lon", c) + F.col("_o.dx")).alias("_nx"),
-            (grid_cell("lat", c) + F.col("_o.dy")).alias("_ny"),
+            (join_cell("lon", c) + F.col("_o.dx")).alias("_nx"),
+            (join_cell("lat", c) + F.col("_o.dy")).alias("_ny"),
         )
     )
     pairs = located.join(
@@ -162,22 +162,45 @@ def dedupe_sink(path: str):
     return write
 
 
+def least_lines_stream(lines: DataFrame) -> DataFrame:
+    """Per (file_name, line_no) the least text that any arrival gave, updated as lines arrive.
+
+    A repeated upload gives the same text again, so the state store keeps it from being
+    written twice: only lines first seen or replaced in a batch carry its timestamp.
+    """
+    stamped = lines.withColumn("_line", F.struct("line", F.current_timestamp().alias("seen")))
+    least = stamped.groupBy("file_name", "line_no").agg(F.min("_line").alias("_least"), F.max("_line.seen").alias("_now"))
+    return least.where(F.col("_least.seen") == F.col("_now")).select("file_name", "line_no", "_least.line")
+
+
 def ingest_sink(path: str):
-    """Store every batch's classified lines (valid, invalid and skipped) in its own folder."""
+    """Append each batch's valid lines to a typed table and its invalid ones to a quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classify_fix_lines(batch).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        lines = classify_fix_lines(batch).persist()
+        for outcome in (VALID, INVALID, SKIPPED):
+            fields = FIX_LINE_SCHEMA.names if outcome == VALID else ["reason"] if outcome == INVALID else []
+            part = lines.where(F.col("outcome") == outcome).select("file_name", "line_no", "line", *fields)
+            part.write.mode("overwrite").parquet(_batch_folder(f"{path}/{outcome}", batch_id))
+        lines.unpersist()
 
     return write
 
 
-def current_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested lines as of now: per (file_name, line_no) the least text seen in any
-    batch, with its classification, as a batch ingestion of all arrivals would give."""
-    stored = spark.read.parquet(path)
-    fields = [c for c in stored.columns if c not in ("file_name", "line_no", "line", "batch")]
-    best = stored.groupBy("file_name", "line_no").agg(F.min(F.struct("line", *fields)).alias("_b"))
-    return best.select("file_name", "line_no", "_b.*")
+def ingested(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """The typed table (``valid``) or the quarantine (``invalid``) of a streamed ingestion.
+
+    A line number given anew with a lesser text is replaced; such rows are rare, and only
+    they need the comparison with what other batches and outcomes hold for their line.
+    """
+    extra = {VALID: FIX_LINE_SCHEMA.fields, INVALID: [T.StructField("reason", T.StringType())], SKIPPED: []}
+    line = T.StructType.fromDDL(LINE_SCHEMA).fields
+    tables = {o: spark.read.schema(T.StructType([*line, *fields])).parquet(f"{path}/{o}") for o, fields in extra.items()}
+    key = ["file_name", "line_no"]
+    texts = tables[VALID].select(*key, "line").union(tables[INVALID].select(*key, "line")).union(tables[SKIPPED].select(*key, "line"))
+    replaced = texts.groupBy(*key).agg(F.min("line").alias("_least"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    found = tables[outcome].join(replaced, key, "left")
+    return found.where(F.col("_least").isNull() | (F.col("_least") == F.col("line"))).drop("_least")
 
 
 def curated_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -185,11 +208,11 @@ def curated_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Jobs over a data folder: each streams the folder's table through to the end and returns
-# the result table. Checkpoints and results live under the shared folder, keyed by the
-# source folder, so running a job again resumes from its checkpoint.
+# the result table. Checkpoints and results lie together in one folder, keyed by the
+# source folder (see ``session.state_path``).
 
 def _place(spark: SparkSession, name: str, data_dir: str) -> str:
-    return keyed_path(spark, f"streams/{name}", data_dir)
+    return state_path(spark, f"streams/{name}", data_dir)
 
 
 def stream_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,18 +253,11 @@ def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the upload lines into the ingested table and return its valid fixes."""
+    """Stream the upload lines into a typed table and a quarantine; return the typed table."""
     base = _place(spark, "ingest_fix_lines", data_dir)
-    stream = table_stream(spark, data_dir, "fix_lines", LINE_SCHEMA)
-    run_available(stream, "append", ingest_sink(f"{base}/lines"), f"{base}/checkpoint")
-    lines = current_lines(spark, f"{base}/lines")
-    return lines.where(F.col("outcome") == VALID).select("file_name", "line_no", "id", "oid", "lon", "lat", "time")
-
-
-def stream_fix_lines_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine side of a streamed ingestion stored at ``path``."""
-    lines = current_lines(spark, path)
-    return lines.where(F.col("outcome") == INVALID).select("file_name", "line_no", "line", "reason")
+    stream = least_lines_stream(table_stream(spark, data_dir, FIX_LINES, LINE_SCHEMA))
+    run_available(stream, "update", ingest_sink(f"{base}/lines"), f"{base}/checkpoint")
+    return ingested(spark, f"{base}/lines", VALID).select("file_name", "line_no", *FIX_LINE_SCHEMA.names)
 
 
 # DuckDB reference query for the on-time counts, used by the tests.
