@@ -114,7 +114,8 @@ def listed(spans: Column) -> Column:
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets of each fixed kind, a digest of their places, and all spans."""
     found = with_secrets(docs.select("doc_id", "text"), "base", "spans", keep_text=False)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
