@@ -21,10 +21,12 @@ def plain(text):
 
 def test_spans_digests_and_random_strings(spark):
     draw = random.Random(9)
-    word = lambda: "".join(draw.choice(["an", "ter", "ing", "con", "ment", "al"]) for _ in range(8))
-    key = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    random_key = lambda: "".join(draw.choices(letters, k=40))
+    word = lambda: "".join(draw.choice(["An", "ter", "ing", "Con", "ment", "al", "by", "Quick", "fox", "jump", "Sized", "view", "2024", "-", "_"]) for _ in range(12))
+    key = random_key()
     texts = [None, "", f"{HEX}", f"🙂 é PassWord: '{HEX}' x", "password:token:abcdefgh", "secret=token=abcdef", "AKIAAKIA" + "Z9" * 8, "AKIA" + "Q" * 15, f"api-key=1 apikey = {key}.", f"my {key} here"]
-    texts += [" ".join(word() for _ in range(50)) + f" token={draw.getrandbits(160):040x}" for _ in range(40)]
+    texts += [" ".join(word() for _ in range(50)) + f" token={random_key()}" for _ in range(40)]
     docs = spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], "doc_id long, text string, spans string")
     for r in secret_spans(docs).collect():
         expected = plain(texts[r.doc_id] or "")

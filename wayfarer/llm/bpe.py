@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from wayfarer.llm.corpus import read_table, slices
+from wayfarer.llm.corpus import bound_batches, read_table, slices
 
 WORD_END = "</w>"
 # Characters whose lower case, splitting and composition need no library call.
@@ -210,6 +210,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     Null and empty texts have no ids. Texts of any length are encoded whole.
     """
+    bound_batches()
     path = path or word_tokenizer_path()
 
     @arrow_udf("binary")

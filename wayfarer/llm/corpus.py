@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ROWS = 1000
 # Bytes of text that a task works on at a time.
 SLICE_BYTES = 4_000_000
 
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches() -> None:
+    """Send fewer rows at a time to Python: texts are long, and a batch is held several times."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def unused_name(name: str, *tables: DataFrame) -> str:
     """``name``, with underscores added until no table has a column of that name."""
     taken = {c.lower() for t in tables for c in t.columns}

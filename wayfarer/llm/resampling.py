@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wayfarer.llm.corpus import read_table, slices, unused_name
+from wayfarer.llm.corpus import bound_batches, read_table, slices, unused_name
 from wayfarer.session import materialize
 
 BUCKETS = 20_000
@@ -58,7 +58,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def model_ratios(docs: DataFrame, target: str) -> np.ndarray:
     """Per bucket the log-ratio of its probability in target documents to that in all documents."""
-
+    bound_batches()
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:

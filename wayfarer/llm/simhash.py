@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from wayfarer.llm.components import component_roots
-from wayfarer.llm.corpus import read_table, unused_name
+from wayfarer.llm.corpus import bound_batches, read_table, unused_name
 from wayfarer.session import materialize
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,7 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """``simhash`` of a text column as a signed long with the same bits."""
-
+    bound_batches()
     @arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         found = np.fromiter((simhash(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
