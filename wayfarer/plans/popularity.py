@@ -90,6 +90,25 @@ def poi_monthly_top_k(pois: DataFrame, fixes: DataFrame, k: int = 10, r: float =
     return ranked.where(F.col("rank") <= k).select("year", "month", F.col("rank").cast("int"), "lon", "lat", "count")
 
 
+def category(tags: str) -> F.Column:
+    """The first ``key=value`` piece of POI tags, in lower case (A-Z) and without outer spaces."""
+    pieces = F.transform(F.split(F.col(tags), ";"), lambda p: F.struct(F.trim(F.substring_index(p, "=", 1)).alias("key"), F.trim(F.regexp_replace(p, "^[^=]*+=?", "")).alias("value")))
+    first = F.get(F.filter(pieces, lambda p: (p["key"] != "") & (p["value"] != "")), 0)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.concat(first["key"], F.lit("="), first["value"]), upper, upper.lower())
+
+
+def poi_category_popularity(pois: DataFrame, fixes: DataFrame, r: float = city.PAIR_RADIUS, years=city.POPULARITY_YEARS) -> DataFrame:
+    """Per month and POI category: (POI, workday fix) pairs within ``r``. Untagged POIs have no category."""
+    right = materialize(_fix_locations(_workday_fixes(fixes, years), {"year": year_label("time"), "month": month_label("time")}))
+    located = pois.where(is_point("lon", "lat")).select("lon", "lat", category("tags").alias("category"))
+    located = materialize(located.groupBy("lon", "lat", "category").agg(F.count(F.lit(1)).alias("n")))
+    places = located.select(F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
+    near = radius_sums(places, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("year", "month"), weight="fw")
+    joined = located.join(near, (located["lon"] == near["x"]) & (located["lat"] == near["y"]))
+    return joined.groupBy("year", "month", "category").agg(F.sum(F.col("n") * F.col("w")).cast("long").alias("count"))
+
+
 def poi_radius_sweep(pois: DataFrame, fixes: DataFrame, radii=city.SWEEP_RADII) -> DataFrame:
     """Distinct (POI, fix) pairs within each radius, any time."""
     right = materialize(_fix_locations(fixes.where(is_point("lon", "lat")), {}))
@@ -180,6 +199,11 @@ def poi_monthly_top_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return poi_monthly_top_k(read_pois(spark, data_dir), read_fixes(spark, data_dir))
 
 
+def poi_category_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workday visits per POI category and month."""
+    return poi_category_popularity(read_pois(spark, data_dir), read_fixes(spark, data_dir))
+
+
 def poi_radius_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (POI, fix) pairs within each radius, any time."""
     return poi_radius_sweep(read_pois(spark, data_dir), read_fixes(spark, data_dir))
