@@ -36,7 +36,8 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(folder, table))
+    # For a path without a pattern the stream takes it as a base folder, which a file is not.
+    return reader.parquet(table_path(folder, table)[:-1] + "[t]")
 
 
 def run_available(stream: DataFrame, mode: str, batch_fn, checkpoint: str) -> None:
