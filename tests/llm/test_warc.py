@@ -30,3 +30,10 @@ def test_filters_reach_the_reader_and_plain_files_work(spark, scratch):
         records = read_warc(spark, f"{scratch}/{folder}", payload=False)
         assert [r.refers_to for r in records.where("record_type = 'revisit'").collect()] == ["<urn:page:2>"]
         assert sorted(r.payload_length for r in records.where("record_type IN ('response')").collect()) == [0, 0, 5, 5, 1998, 2000, 2400]
+
+
+def test_rows_that_repeat_an_id_are_judged_by_their_own_payload(spark):
+    rows = [(1, "a", "x" * 1200), (1, "a", "y" * 1200), (2, "b", "x" * 1200), (None, None, None)]
+    found = archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in found if r.page_id != 1) == [(0, "response", None), (2, "response", None)]
+    assert sorted((r.record_type, r.refers_to or 0) for r in found if r.page_id == 1) == [("response", 0), ("revisit", 2)]

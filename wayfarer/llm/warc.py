@@ -147,18 +147,19 @@ def header(name: str, value: Column) -> Column:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload another page holds too: (page_id, refers_to), the largest id of those."""
+    """Pages whose payload another page holds too: (page_id, digest, refers_to), the largest id of those."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     large = materialize(pages.where(F.octet_length(payload) >= MIN_REVISIT_BYTES).select("page_id", F.sha1(payload).alias("digest")))
     stored = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return large.join(stored, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return large.join(stored, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_warc(pages: DataFrame, path: str) -> None:
     """Write pages (page_id, url, html) as gzipped WARC files, one record each.
 
     Of equal payloads of ``MIN_REVISIT_BYTES`` or more, the page with the largest id is stored and
-    the others revisit it. A null html is an empty payload.
+    the others revisit it. A null html is an empty payload. Rows that repeat an id are records of
+    their own, each judged by its own payload.
     """
     payload = F.coalesce("html", F.lit(""))
     revisit = F.col("refers_to").isNotNull()
@@ -171,7 +172,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
         header("WARC-Record-ID", urn(F.col("page_id"))),
         header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.col("url")),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(payload.cast("binary")))),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header("WARC-Refers-To", urn(F.col("refers_to"))),
         header("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}"),
@@ -179,7 +180,8 @@ def write_warc(pages: DataFrame, path: str) -> None:
         F.lit(LINE),
         content,
     )
-    marked = pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+    digest = F.sha1(payload.cast("binary"))
+    marked = pages.select("page_id", "url", "html", digest.alias("digest")).join(revisits(pages), ["page_id", "digest"], "left")
     marked.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
