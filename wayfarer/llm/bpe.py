@@ -107,6 +107,13 @@ class TrieEncoder:
             else:
                 right_ends, right = b[0], b[1]
 
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether two tokens may stand side by side; remembered."""
+        fits = self.borders.get((left, right))
+        if fits is None:
+            fits = self.borders[left, right] = self._apart(left, right, NEVER)
+        return fits
+
     def _insert(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Encode distinct pieces in sorted order, which is the depth-first order of their trie."""
         borders, inner, final, packed, longest = self.borders, self.inner, self.final, self.packed, self.longest
@@ -121,21 +128,16 @@ class TrieEncoder:
             del last[depth + 1 :], starts[depth + 1 :], codes[depth + 1 :]
             for end in range(depth + 1, size + 1):
                 table = final if end == size else inner
-                # One start fits: most often the last token grows by a letter, or a short one begins.
-                for start in (starts[end - 1], *range(end - 1, max(0, end - longest) - 1, -1)):
-                    token = table.get(piece[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        pair = last[start], token
-                        fits = borders.get(pair)
-                        if fits is None:
-                            fits = borders[pair] = self._apart(*pair, NEVER)
-                        if not fits:
-                            continue
-                    break
-                else:
-                    raise ValueError(f"no encoding for {piece[:end]!r}")
+                # One start fits: most often the last token grows by a letter.
+                start = starts[end - 1]
+                token = table.get(piece[start:end])
+                if token is None or start and not (borders.get((last[start], token)) or self._fits(last[start], token)):
+                    for start in range(end - 1, max(0, end - longest) - 1, -1):
+                        token = table.get(piece[start:end])
+                        if token is not None and (not start or borders.get((last[start], token)) or self._fits(last[start], token)):
+                            break
+                    else:
+                        raise ValueError(f"no encoding for {piece[:end]!r}")
                 if end == size:
                     encoded[piece] = codes[start] + packed[token]
                 else:
@@ -147,6 +149,8 @@ class TrieEncoder:
 
     def _split(self, word: str) -> list[str | int]:
         """The pieces that merges never cross, as byte letters; special tokens as their ids."""
+        if word.isascii() and word.isalpha():
+            return [word.lower()]
         if SIMPLE.fullmatch(word) and "<|" not in word:
             found = SIMPLE_PIECES.findall(word.lower())
             return found if word.isascii() else [self._as_letters(x) for x in found]
@@ -171,7 +175,7 @@ class TrieEncoder:
         pieces = self._insert({p for parts in split for p in parts if type(p) is str})
         packed = self.packed
         for n, parts in zip(new, split):
-            found[n] = b"".join([pieces[p] if type(p) is str else packed[p] for p in parts])
+            found[n] = pieces[parts[0]] if len(parts) == 1 and type(parts[0]) is str else b"".join([pieces[p] if type(p) is str else packed[p] for p in parts])
             # Most new words never come again; those that recur soon are worth keeping.
             if counts[n] > 1 and len(self.words) < REMEMBERED_WORDS:
                 self.words[words[n]] = found[n]
