@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import os
 
-from wayfarer.sources.csv import read_csv_typed, read_csv_wellformed, write_headerless, write_report
+from pyspark.sql import functions as F
+
+from wayfarer.functions.columns import cast_columns
+from wayfarer.sources.csv import read_csv_strings, read_csv_typed, read_csv_wellformed, write_headerless, write_report
 from wayfarer.sources.tables import POI_SCHEMA
 
 TRICKY = [
@@ -20,10 +23,32 @@ TRICKY = [
 def test_headerless_export_round_trips(spark, scratch):
     path = os.path.join(scratch, "pois")
     write_headerless(spark.createDataFrame(TRICKY, POI_SCHEMA), path)
-    back = read_csv_typed(spark, path, POI_SCHEMA)
+    back = read_csv_typed(spark, path, POI_SCHEMA, multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(TRICKY)
 
 
+def test_every_reader_returns_an_export_unchanged(spark, scratch):
+    rows = [r for r in TRICKY if "\n" not in (r[1] or "")] + [(6, '"' + ', "' * 50_000, 0.5, 1.5), (7, "", 0.0, 0.0)]
+    path = os.path.join(scratch, "one-line-records")
+    write_headerless(spark.createDataFrame(rows, POI_SCHEMA), path)
+    strings = read_csv_strings(spark, path, POI_SCHEMA.names)
+    for back in (read_csv_typed(spark, path, POI_SCHEMA), read_csv_wellformed(spark, path, POI_SCHEMA), cast_columns(strings, POI_SCHEMA)):
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_a_large_file_is_split_over_tasks(spark, scratch):
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.writelines(f"{i},cafe,1.0,2.0\n" for i in range(20_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        found = read_csv_typed(spark, path, POI_SCHEMA)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1 and found.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_report_is_one_sorted_file_with_header(spark, scratch):
     path = os.path.join(scratch, "report")
     df = spark.createDataFrame([(float(i), float(-i), i % 7) for i in range(200)], "lon double, lat double, count long")
@@ -60,8 +85,6 @@ def test_wellformed_reader_is_stable_under_pruning(spark, scratch):
 
 
 def test_string_scan_renames_by_position_then_types(spark, scratch):
-    from wayfarer.functions.columns import cast_columns
-    from wayfarer.sources.csv import read_csv_strings
     from wayfarer.sources.tables import FIX_SCHEMA
 
     path = os.path.join(scratch, "fixes.csv")

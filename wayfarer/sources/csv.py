@@ -2,7 +2,8 @@
 
 Text fields are written exactly: surrounding white space is kept, and a field holding a
 comma, quote or line break is quoted with quotes doubled inside, so the files read back
-with ``read_csv_typed`` unchanged.
+unchanged. Files are split over tasks at line ends; where quoted fields hold line breaks, the
+readers need ``multi_line``, which gives each file to one task.
 """
 
 from __future__ import annotations
@@ -24,22 +25,28 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
+    # Stands for a field with nothing in it, which is null; a quoted empty text stays a text.
+    "nullValue": "\0",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
-def read_csv_strings(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+# A quoted field with doubled quotes inside, a plain one, or nothing. Possessive repeats keep
+# the matcher from recursing on long fields.
+FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+
+
+def read_csv_strings(spark: SparkSession, path: str, names: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Headerless CSV with every column a string, optionally renamed by position."""
-    df = spark.read.options(**READ_OPTIONS).csv(path, header=False)
+    df = spark.read.options(**READ_OPTIONS).csv(path, header=False, multiLine=multi_line)
     return df.toDF(*names) if names else df
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Headerless CSV read against a declared schema, positionally."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path, header=False)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path, header=False, multiLine=multi_line)
 
 
 def read_csv_wellformed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,25 +54,18 @@ def read_csv_wellformed(spark: SparkSession, path: str, schema: T.StructType) ->
 
     The reader's own malformed-line dropping depends on which columns a query selects;
     parsing each line with ``from_csv`` and a corrupt-record column keeps the same lines
-    whether rows are collected, counted or reduced to one column.
+    whether rows are collected, counted or reduced to one column. A record is one line, so the
+    parts of one that a line break inside quotes tears apart are malformed.
     """
     corrupt = "_corrupt"
     parse_schema = T.StructType([*schema.fields, T.StructField(corrupt, T.StringType())])
     lines = spark.read.text(path)
-    # A line with too few fields parses without complaint and leaves trailing nulls; count
-    # the fields separately so that such lines are dropped too.
-    n_fields = F.size(F.split(F.col("value"), ",", -1))
-    checked = lines.select(F.col("value"), n_fields.alias("_n")).select(
-        F.from_csv(
-            F.col("value"),
-            parse_schema.simpleString(),
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
-        ).alias("r"),
-        "_n",
-    )
-    return checked.where(F.col(f"r.{corrupt}").isNull() & (F.col("_n") == len(schema.fields))).select(
-        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]
-    )
+    # A line with too few fields parses without complaint and leaves trailing nulls, so the
+    # fields are counted separately; commas inside quotes part no fields.
+    whole = F.col("value").rlike(f"\\A{FIELD}(?:,{FIELD}){{{len(schema.fields) - 1}}}\\z")
+    options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
+    parsed = lines.where(whole).select(F.from_csv("value", parse_schema.simpleString(), options).alias("r"))
+    return parsed.where(F.col(f"r.{corrupt}").isNull()).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def write_headerless(df: DataFrame, path: str) -> None:
