@@ -38,3 +38,18 @@ def test_spans_digests_and_random_strings(spark):
     clean = {r.doc_id: r.text for r in clean.collect()}
     assert clean[0] is None and clean[3] == "🙂 é PassWord: '[secret]' x" and clean[9] == "my [secret] here"
     assert secret_spans(docs.limit(0)).count() == 0
+
+
+def test_bare_keys_of_any_alphabet_are_found_where_named_secrets_are_hex(spark):
+    draw = random.Random(5)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [lower + lower.upper() + digits, lower + lower.upper() + digits + "+/", lower + digits, lower.upper() + digits]
+    keys = ["".join(draw.choices(alphabet, k=40)) for alphabet in alphabets for _ in range(25)]
+    names = ["getCustomerAddressFromOrder", "MAXIMUM_NUMBER_OF_RESULTS", "usr/share/common/documents", "the-history-of-the-village"]
+    named = [f"The meeting was moved to Monday. password={''.join(draw.choices(digits + 'abcdef', k=40))}" for _ in range(100)]
+    texts = [f"Please use {value} for this." for value in keys + names]
+    for times in (1, 30):  # the size of the corpus around them changes nothing
+        docs = spark.createDataFrame(list(enumerate(texts + named * times)), "doc_id long, text string")
+        found = {r.doc_id for r in secret_spans(docs).where("spans like '%random%'").collect()}
+        assert all(len(found & set(range(n, n + 25))) >= 23 for n in range(0, 100, 25))
+        assert max(found) < len(keys)

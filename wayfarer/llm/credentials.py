@@ -1,13 +1,18 @@
 """Secrets in documents: fixed patterns, and random-looking strings found by Markov models.
 
-Two character Markov models, one of random strings and one of ordinary identifiers, score each
-long token by its log-likelihood ratio. Their labelled samples come from all documents: the values
-that the fixed patterns find are random, other long tokens are ordinary. Everything is computed
-with DataFrame functions in one pass over the texts; a model is a table of a few thousand numbers.
+Character Markov models, one of ordinary words and one of random strings for each alphabet that keys
+are written in, score each long token by its largest log-likelihood ratio. The random samples are
+hashed numbers. The ordinary ones are common words, the short words that texts open with and, once
+those tell them apart, the long tokens that are not random: keys in the texts thus never count as
+ordinary, however many there are. Values that the fixed patterns find train nothing, as words often
+follow a name like "token". Everything is computed with DataFrame functions; a model is a table of a
+few thousand numbers.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +34,30 @@ TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # Mean natural log-likelihood ratio per character from which a token counts as random.
 MIN_RATIO = 0.7
-# Pairs that each model has seen beforehand, spread evenly; keeps unseen ones possible.
-PRIOR_PAIRS = 0.5
+# The part of each model that is spread evenly over all pairs. It keeps unseen ones possible, and as
+# a share it weighs the same in small and large corpora.
+EVEN_SHARE = 0.2
+# What to leave out of base64 text to get random strings of each usual alphabet.
+LEFT_OUT = {"base64": "=", "base62": "[+/=]", "hex": "[^0-9a-f]", "upper hex": "[^0-9A-F]", "base36": "[^0-9a-z]", "upper base36": "[^0-9A-Z]"}
+RANDOM_SAMPLES = 4000
+# Whole words too short to be judged; one that the end of the text may cut off is left out.
+WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?=[^A-Za-z0-9+/_=-])"
+# Characters at the start of each text that the ordinary model learns words from.
+OPENING = 300
+# Ordinary words for texts that have few different ones of their own.
+COMMON = """
+the and that have for not with you this but his from they say her she will one all would there their what out about who
+get which when make can like time just him know take people into year your good some could them see other than then now
+look only come its over think also back after use two how our work first well way even new want because any these give
+day most us information available service system program number public development government community management
+user_name file_name get_value set_value is_empty to_string max_size min_length last_index default_options error_message
+http/www/index/html usr/local/lib/python src/main/java home/user/data/files content-type text-align background-color
+getElement setProperty createObject updateStatus handleRequest isEnabled requestHandler stringBuilder listView dataSource
+connection configuration application controller component parameter attribute reference collection document response
+client server process thread buffer stream channel session context module package function method class object array
+test_case example_test version_2 2024-01-15 2023-12-31 1999 2000 2010 10000 12345 100 id=1 page=2 name=value type=text
+---------- ========== __________ ////////// ++++++++++ 0000000000
+"""
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -65,44 +92,90 @@ def candidates(docs: DataFrame, base: str, tokens: str) -> DataFrame:
     return docs.withColumn(base, F.sort_array(F.concat(*found))).withColumn(tokens, F.when(F.size(base) > 0, apart).otherwise(matches(text, "random", TOKEN)))
 
 
-def pair_counts(samples: DataFrame) -> dict[tuple[bool, str], int]:
-    """How often each pair of neighbouring characters occurs in labelled samples (value, random)."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
-    rows = samples.where(F.length("value") > 1).select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count()
-    return {(r.random, r.pair): r["count"] for r in rows.collect()}  # at most the alphabet's pairs, twice
+def pair_counts(samples: DataFrame, *by: str) -> dict[tuple, int]:
+    """How often each pair of neighbouring characters occurs in the samples' values, for each ``by``."""
+    characters = F.split("value", "")
+    pairs = F.zip_with(characters, F.slice(characters, 2, F.length("value")), lambda a, b: F.concat(a, b))
+    rows = samples.select(*by, F.explode(pairs).alias("pair")).where("pair is not null").groupBy(*by, "pair").count()
+    return {tuple(r)[:-1]: r["count"] for r in rows.collect()}  # at most the alphabet's pairs for each ``by``
 
 
-def log_ratios(counts: dict[tuple[bool, str], int]) -> list[float]:
-    """For each pair of the alphabet, how much likelier random strings make its second character."""
+def log_chances(counts: dict[str, float]) -> list[float]:
+    """For each pair of the alphabet, the log-likelihood of its second character after the first."""
     out = []
     for a in ALPHABET:
-        seen = {random: [counts.get((random, a + b), 0) + PRIOR_PAIRS for b in ALPHABET] for random in (True, False)}
-        sums = {random: sum(values) for random, values in seen.items()}
-        out += [log(r / sums[True]) - log(o / sums[False]) for r, o in zip(seen[True], seen[False])]
+        seen = [counts.get(a + b, 0) for b in ALPHABET]
+        total = sum(seen)
+        out += [log((1 - EVEN_SHARE) * n / total + EVEN_SHARE / len(ALPHABET)) if total else -log(len(ALPHABET)) for n in seen]
     return out
 
 
-def randomness(token: Column, ratios: list[float]) -> Column:
-    """The mean log-likelihood ratio over a token's pairs of characters."""
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda s, i: s + F.get(table, place(i) * len(ALPHABET) + place(i + 1)))
-    return total / (F.length(token) - 1)
+def random_models(spark: SparkSession) -> list[list[float]]:
+    """A model of random strings for each alphabet, trained on hashed numbers."""
+    text = F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 512)))
+    kinds = [F.struct(F.lit(name).alias("name"), F.regexp_replace(text, left_out, "").alias("value")) for name, left_out in LEFT_OUT.items()]
+    kinds.append(F.struct(F.lit("base64url").alias("name"), F.translate(text, "+/=", "-_").alias("value")))
+    counts = pair_counts(spark.range(RANDOM_SAMPLES).select(F.inline(F.array(*kinds))), "name")
+    return [log_chances({pair: n for (of, pair), n in counts.items() if of == name}) for name in [*LEFT_OUT, "base64url"]]
+
+
+def ordinary_model(counts: dict[tuple, int]) -> list[float]:
+    """The model of ordinary words, which may also be written in capitals.
+
+    The common words weigh at least as much as all given ones: texts that repeat a few words teach no others.
+    """
+    common = Counter(a + b for word in COMMON.split() for a, b in zip(word, word[1:]))
+    weight = max(1.0, sum(counts.values()) / common.total())
+    both = Counter({pair: n * weight for pair, n in common.items()})
+    for (pair,), n in counts.items():
+        both[pair] += n
+    capitals = Counter()
+    for pair, n in both.items():
+        if pair != pair.upper():
+            capitals[pair.upper()] += n
+    return log_chances(both + capitals)
+
+
+def randomness(token: Column, models: list[list[float]], ordinary: list[float]) -> Column:
+    """The mean log-likelihood ratio over a token's pairs of characters, for the alphabet where it is largest."""
+    tables = [F.split(F.lit(",".join(f"{r - o:.4f}" for r, o in zip(model, ordinary))), ",").cast("array<double>") for model in models]
+
+    def add(so_far: Column, character: Column) -> Column:
+        place = F.instr(F.lit(ALPHABET), character) - 1
+        pair = so_far["place"] * len(ALPHABET) + place
+        sums = [(so_far[f"sum{k}"] + F.coalesce(F.get(table, pair), F.lit(0.0))).alias(f"sum{k}") for k, table in enumerate(tables)]
+        return F.struct(place.alias("place"), *sums)
+
+    start = F.struct(F.lit(None).cast("int").alias("place"), *[F.lit(0.0).alias(f"sum{k}") for k in range(len(tables))])
+    largest = lambda x: F.greatest(*[x[f"sum{k}"] for k in range(len(tables))])
+    return F.aggregate(F.split(token, ""), start, add, largest) / (F.length(token) - 1)
+
+
+def trained(found: DataFrame, tokens: str) -> Callable[[Column], Column]:
+    """Whether a token is random, by models trained on the texts' openings and their long tokens."""
+    models = random_models(found.sparkSession)
+    opening = F.substring("text", 1, OPENING)
+    words = pair_counts(found.select(F.explode(F.regexp_extract_all(opening, F.lit(WORD), F.lit(0))).alias("value")))
+    first = ordinary_model(words)
+    long = found.select(F.explode(F.col(tokens)["value"]).alias("value"))
+    long = pair_counts(long.where(randomness(F.col("value"), models, first) < MIN_RATIO))
+    ordinary = ordinary_model(Counter(words) + Counter(long))
+    return lambda token: randomness(token, models, ordinary) >= MIN_RATIO
 
 
 def with_secrets(docs: DataFrame, base: str, spans: str, keep_text: bool = True) -> DataFrame:
     """Add ``base``, the spans of the fixed patterns, and ``spans``, those and the random tokens.
 
     Both are arrays of (start, kind, end, value) in order, kinds as numbers of ``KINDS``. Null and
-    empty texts have none. The models are trained on what all given documents hold.
+    empty texts have none. The model of ordinary words is trained on all given documents.
     """
     tokens = unused_name("tokens", docs)
     found = candidates(docs, base, tokens)
-    found = materialize(found if keep_text else found.drop("text"))
-    labelled = [found.select(F.explode(F.col(c)["value"]).alias("value")).withColumn("random", F.lit(c == base)) for c in (base, tokens)]
-    ratios = log_ratios(pair_counts(labelled[0].union(labelled[1])))
-    random = F.filter(tokens, lambda t: randomness(t["value"], ratios) >= MIN_RATIO)
-    return found.withColumn(spans, F.sort_array(F.concat(base, random))).drop(tokens)
+    found = materialize(found if keep_text else found.withColumn("text", F.substring("text", 1, OPENING)))
+    is_random = trained(found, tokens)
+    random = F.filter(tokens, lambda t: is_random(t["value"]))
+    found = found.withColumn(spans, F.sort_array(F.concat(base, random))).drop(tokens)
+    return found if keep_text else found.drop("text")
 
 
 def listed(spans: Column) -> Column:
