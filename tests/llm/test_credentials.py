@@ -53,3 +53,15 @@ def test_bare_keys_of_any_alphabet_are_found_where_named_secrets_are_hex(spark):
         found = {r.doc_id for r in secret_spans(docs).where("spans like '%random%'").collect()}
         assert all(len(found & set(range(n, n + 25))) >= 23 for n in range(0, 100, 25))
         assert max(found) < len(keys)
+
+
+def test_keys_joined_to_other_secrets_are_found(spark):
+    draw = random.Random(3)
+    key = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40))
+    access, one, two = "AKIA" + "Q7" * 8, key(), key()
+    texts = [f"é {access}/{one} x", f"{HEX}/{one}", f"{one}-{HEX}-{two} x", f"{HEX}/short", f"{HEX}/the_name_of_the_document"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in secret_spans(docs).collect()}
+    assert spans == {0: "access:2:22,random:22:63", 1: "hex:0:32,random:32:73", 2: "random:0:41,hex:41:73,random:73:114", 3: "hex:0:32", 4: "hex:0:32"}
+    clean = with_secrets(docs, "base", "found").select("doc_id", redacted(F.col("text"), F.col("found")).alias("text"))
+    assert {r.doc_id: r.text for r in clean.collect()}[0] == "é [secret][secret] x"

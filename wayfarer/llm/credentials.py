@@ -30,7 +30,8 @@ MIN_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
 # Runs of the characters that keys are written in, long enough to be judged.
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+MIN_TOKEN = 20
+TOKEN = f"[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # Mean natural log-likelihood ratio per character from which a token counts as random.
 MIN_RATIO = 0.7
@@ -84,12 +85,23 @@ def matches(text: Column, kind: str, pattern: str, group: int = 0, least: int =
     return F.when(text.rlike(pattern), F.aggregate(parts, start, add)["found"]).otherwise(none)
 
 
+def remaining(token: Column, spans: Column) -> Column:
+    """The parts of a long token that ordered spans leave, where they are long enough to be judged."""
+    part = lambda start, end: F.struct(start.alias("start"), token["kind"].alias("kind"), end.alias("end"), F.substring(token["value"], start - token["start"] + 1, end - start).alias("value"))
+    longer = lambda parts, start, end: F.when(end - start >= MIN_TOKEN, F.concat(parts, F.array(part(start, end)))).otherwise(parts)
+    add = lambda so_far, span: F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), longer(so_far["parts"], so_far["at"], span["start"]).alias("parts"))
+    within = F.filter(spans, lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
+    start = F.struct(token["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
+    return F.aggregate(within, start, add, lambda x: longer(x["parts"], x["at"], token["end"]))
+
+
 def candidates(docs: DataFrame, base: str, tokens: str) -> DataFrame:
-    """Add the spans of the fixed patterns, in order, and the long tokens apart from them."""
+    """Add the spans of the fixed patterns, in order, and the long tokens or what those leave of them."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = [matches(text, "assign", ASSIGNED, 1, MIN_ASSIGNED), matches(text, "access", ACCESS_KEY), matches(text, "hex", HEX_KEY)]
-    apart = F.filter(matches(text, "random", TOKEN), lambda t: ~F.exists(F.col(base), lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return docs.withColumn(base, F.sort_array(F.concat(*found))).withColumn(tokens, F.when(F.size(base) > 0, apart).otherwise(matches(text, "random", TOKEN)))
+    long = matches(text, "random", TOKEN)
+    apart = F.flatten(F.transform(long, lambda t: remaining(t, F.col(base))))
+    return docs.withColumn(base, F.sort_array(F.concat(*found))).withColumn(tokens, F.when(F.size(base) > 0, apart).otherwise(long))
 
 
 def pair_counts(samples: DataFrame, *by: str) -> dict[tuple, int]:
