@@ -157,3 +157,12 @@ def test_zero_radius_with_a_hot_point_is_split(spark):
     got = Counter((r.lid, r.rid) for r in out.collect())
     want = Counter((i, j % 3) for i, a in enumerate(left) for j, b in enumerate(right) if a == b)
     assert got == want
+
+
+def test_different_points_far_from_the_origin_match_within_the_radius(spark):
+    starts = [(1.2e17, 0.0), (-1.2e17, 1.2e17), (5e17, 3.0), (3e12, -3e12), (2.0**53 * 100, 0.0), (2e18, 0.0)]
+    points = [(x + k * max(16.0, math.ulp(x)), y) for x, y in starts for k in range(-8, 9)]
+    assert _pairs(spark, points, points, 100.0) == _brute_pairs(points, points, 100.0)
+    weighted = [(p, "a", 1) for p in points]
+    for fine in (1, 4):
+        assert _sums(spark, points, weighted, 100.0, fine) == _brute_sums(points, weighted, 100.0)

@@ -34,9 +34,14 @@ PAD = 1e-9
 
 DEFAULT_FINE = 4
 
-# Beyond this many cells from the origin neighbouring doubles lie further apart than a radius,
-# so only equal coordinates can match.
-FAR_CELLS = float(1 << 50)
+# From this many cells of just over a radius neighbouring doubles lie further apart than a radius,
+# so only equal coordinates can match. Below it cell numbers are rounded to whole numbers at worst,
+# which keeps points within a radius in adjacent cells.
+FAR_CELLS = float(1 << 53)
+
+# Up to this many cells from the origin rounding in cell borders stays far below the slack that
+# radius_sums allows for; points further out are compared one by one.
+EXACT_CELLS = float(1 << 30)
 
 
 def offsets_array(offsets) -> F.Column:
@@ -126,11 +131,7 @@ def _rect_distances(x, y, gx, gy, c: float, slack: float):
 
     def axis(v, cell):
         low, high = cell * F.lit(c) - F.lit(slack), (cell + F.lit(1)) * F.lit(c) + F.lit(slack)
-        near, far = F.greatest(low - v, v - high, F.lit(0.0)), F.greatest(F.abs(v - low), F.abs(v - high))
-        # A cell far from the origin holds one value: at no distance from itself.
-        alone = F.when(cell == join_cell(v, c), F.lit(0.0)).otherwise(F.lit(float("inf")))
-        ordinary = F.abs(v) < F.lit(FAR_CELLS * c)
-        return F.when(ordinary, near).otherwise(alone), F.when(ordinary, far).otherwise(alone)
+        return F.greatest(low - v, v - high, F.lit(0.0)), F.greatest(F.abs(v - low), F.abs(v - high))
 
     (nx, fx), (ny, fy) = axis(x, gx), axis(y, gy)
     return nx * nx + ny * ny, fx * fx + fy * fy
@@ -161,6 +162,8 @@ def radius_sums(
     - rim cells wholly inside the radius of the exact left point: one lookup of the
       cell's total each;
     - rim cells the circle crosses: exact distance test against their points.
+
+    Left points so far out that cell borders are no longer exact are joined by distance instead.
     """
     if r <= 0:
         raise ValueError("radius_sums needs a positive radius")
@@ -173,11 +176,20 @@ def radius_sums(
     slack = c * 1e-6 + 1e-6
     inside, ring = offset_classes(fine)
 
-    left = points_only(left, lx, ly).withColumn("_lx", join_cell(lx, c)).withColumn("_ly", join_cell(ly, c))
+    def beyond(x, y, cells: float):
+        return (F.abs(F.col(x)) >= F.lit(cells * c)) | (F.abs(F.col(y)) >= F.lit(cells * c))
+
+    left = points_only(left, lx, ly)
+    far_left = left.where(beyond(lx, ly, EXACT_CELLS))
+    left = left.where(~beyond(lx, ly, EXACT_CELLS)).withColumn("_lx", join_cell(lx, c)).withColumn("_ly", join_cell(ly, c))
     w = F.col(weight) if weight else F.lit(1).cast("long")
     right = points_only(right, rx, ry).select(
         F.col(rx).alias("_px"), F.col(ry).alias("_py"), *keys, w.alias("_pw")
     )
+    far_right = right.where(beyond("_px", "_py", EXACT_CELLS / 2))
+    far_part = distance_join(far_left, far_right, r, (lx, ly), ("_px", "_py"), rows_per_task).select(
+        *lcols, *keys, F.col("_pw").alias("w")
+    )
     right = right.withColumn("_gx", join_cell("_px", c)).withColumn("_gy", join_cell("_py", c))
     cell_totals = right.groupBy("_gx", "_gy", *keys).agg(F.sum("_pw").alias("_cw"))
 
@@ -224,7 +236,7 @@ def radius_sums(
         .where(within(lx, ly, "_px", "_py", float(r)))
         .select(*lcols, *keys, F.col("_pw").alias("w"))
     )
-    parts += [whole_part, crossing_part]
+    parts += [whole_part, crossing_part, far_part]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
