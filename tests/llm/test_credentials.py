@@ -65,3 +65,15 @@ def test_keys_joined_to_other_secrets_are_found(spark):
     assert spans == {0: "access:2:22,random:22:63", 1: "hex:0:32,random:32:73", 2: "random:0:41,hex:41:73,random:73:114", 3: "hex:0:32", 4: "hex:0:32"}
     clean = with_secrets(docs, "base", "found").select("doc_id", redacted(F.col("text"), F.col("found")).alias("text"))
     assert {r.doc_id: r.text for r in clean.collect()}[0] == "é [secret][secret] x"
+
+
+def test_texts_with_very_many_secrets(spark):
+    pieces = ["é token=abcdef ", f"{HEX}, ", "AKIA" + "Q7" * 8 + "/and/a/path/of/some/length ", "password: AKIA" + "Q7" * 8 + " "]
+    texts = ["".join(pieces[n % 4] for n in range(size)) for size in (255, 256, 257, 513)] + [pieces[0] * 100_000, pieces[2] * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for r in secret_spans(docs).collect():
+        assert ",".join(s for s in r.spans.split(",") if not s.startswith("random")) == plain(texts[r.doc_id])
+    clean = with_secrets(docs, "base", "found").select("doc_id", redacted(F.col("text"), F.filter("found", lambda s: s["kind"] < 3)).alias("text"))
+    for r in clean.collect():
+        named = re.sub(r"(token=|password: )[A-Za-z0-9]+", r"\1[secret]", texts[r.doc_id])
+        assert r.text == re.sub(r"AKIA[A-Z0-9]+|[0-9a-f]{24,}", "[secret]", named)

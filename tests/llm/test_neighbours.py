@@ -26,3 +26,11 @@ def test_recall_order_and_odd_vectors(spark):
     few = nearest_vectors(spark.createDataFrame(rows[:5], SCHEMA), F.col("vec_id") == 0)
     assert few.count() == 4
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_small_tables_return_every_candidate(spark):
+    draw = np.random.default_rng(4)
+    for size in (2, 8, 15, 22, 40):
+        rows = [(n, v.tolist(), 0) for n, v in enumerate(draw.normal(size=(size, 8)).astype(np.float32))]
+        found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.lit(True)).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [min(20, size - 1)] * size

@@ -2,10 +2,14 @@
 
 from array import array
 from collections import defaultdict
+from zlib import crc32
 
 import pytest
 
-from wayfarer.llm.packing import Limits, pack, packed_documents
+from tokenizers import Tokenizer
+
+from wayfarer.llm.bpe import word_tokenizer_path
+from wayfarer.llm.packing import END_OF_DOCUMENT, Limits, pack, packed_documents
 
 
 def packed(spark, sizes, limits, prompts=None):
@@ -46,3 +50,14 @@ def test_documents_without_text_hold_their_end_token(spark):
     rows = packed_documents(docs).collect()
     assert sorted((r.doc_id, r.doc_tokens) for r in rows if r.doc_id < 3) == [(1, 1), (2, 1), (2, 1)]
     assert packed_documents(docs.limit(0)).count() == 0
+
+
+def test_pieces_hold_the_tokens_of_the_library(spark):
+    texts = ["made up words, 12 of them", "", "word " * 30_000, "Ärger 日本 <|endoftext|>"] * 3
+    library = Tokenizer.from_file(word_tokenizer_path())
+    rows = packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    ids = [library.encode(t, add_special_tokens=False).ids + [END_OF_DOCUMENT] for t in texts]
+    for r in rows:
+        assert r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids_crc32 == crc32(array("I", ids[r.doc_id][r.start : r.start + r.length]).tobytes())
+    assert sum(r.length for r in rows) == sum(map(len, ids))

@@ -6,7 +6,7 @@ from itertools import combinations
 import xxhash
 
 from wayfarer.llm.components import component_roots
-from wayfarer.llm.simhash import close_links, near_duplicates, simhash
+from wayfarer.llm.simhash import close_links, near_duplicates, one_of_each, simhash
 
 
 def plain_simhash(text):
@@ -60,3 +60,13 @@ def test_documents_with_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, bits int")
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(3, 3), (3, 3), (4, 4), (5, 3), (7, 3), (8, 8), (9, 8)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text, other = "a made up text of some length " * 20, "quite another one about the sea " * 20
+    rows = [(5, text), (3, text.upper()), (3, text.upper()), (3, other), (None, other), (None, "alone"), (None, None), (8, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, bits string")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "alone"), (3, text.upper()), (3, other), (8, "")]
+    assert one_of_each(docs.limit(0)).count() == 0

@@ -3,8 +3,9 @@
 import gzip
 import hashlib
 import os
+from datetime import datetime, timedelta, timezone
 
-from wayfarer.llm.warc import archived_pages, read_warc, write_warc
+from wayfarer.llm.warc import archived_pages, arrow_uri, read_warc, write_warc
 
 PAGES = [(1, "http://a.example/", "x" * 2000, 0), (2, None, "x" * 2000, 0), (3, "http://c.example/\r\nX: y", "WARC/1.1\r\n\r\n" * 200, 0), (4, "u", None, 0), (5, "u", "", 0), (6, "u", "é" * 999, 0), (7, "u", "short", 0), (8, "u", "short", 0)]
 SCHEMA = "page_id long, url string, html string, refers_to int"
@@ -37,3 +38,22 @@ def test_rows_that_repeat_an_id_are_judged_by_their_own_payload(spark):
     found = archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r.page_id or 0, r.record_type, r.refers_to) for r in found if r.page_id != 1) == [(0, "response", None), (2, "response", None)]
     assert sorted((r.record_type, r.refers_to or 0) for r in found if r.page_id == 1) == [("response", 0), ("revisit", 2)]
+
+
+def test_dates_are_utc_and_broken_lengths_are_passed_over(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        write_warc(spark.createDataFrame(PAGES[:1], SCHEMA).drop("refers_to"), f"{scratch}/dated")
+        written = datetime.fromisoformat(read_warc(spark, f"{scratch}/dated").first().date)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert abs(datetime.now(timezone.utc) - written) < timedelta(minutes=5)
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 5, 5\r\n\r\nhello"
+    with open(f"{scratch}/odd.warc", "wb") as out:
+        out.write(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http))
+    assert [(r.payload_length, bytes(r.payload)) for r in read_warc(spark, f"{scratch}/odd.warc").collect()] == [(5, b"hello")]
+
+
+def test_names_of_s3_paths():
+    assert [arrow_uri(p) for p in ("s3a://b/x", "s3n://b", "s3://b", "file:///s3a://")] == ["s3://b/x", "s3://b", "s3://b", "file:///s3a://"]

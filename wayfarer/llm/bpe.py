@@ -237,14 +237,31 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column, path: str | None = None) -> Column:
+    """A struct of a text's packed ``ids`` and of what they decode to, ``decoded``.
+
+    The same as ``encode`` and then ``decode``, but the text is sent to Python and encoded once.
+    """
+    bound_batches()
+    path = path or word_tokenizer_path()
+
+    @arrow_udf("struct<ids:binary,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        known = encoder(path)
+        packed = known.encode(texts)
+        decoded = [pa.array([known.decode(x) for x in part.to_pylist()], pa.string()) for part in slices(packed)]
+        return pa.StructArray.from_arrays([packed, pa.concat_arrays(decoded) if decoded else pa.array([], pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: its number of tokens and SHA-256 digests of its ids and of their decoding."""
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("found")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("found.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -20,7 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bound_batches() -> None:
-    """Send fewer rows at a time to Python: texts are long, and a batch is held several times."""
+    """Send fewer rows at a time to Python: texts are long, and a batch is held several times.
+
+    This holds for the whole session from then on.
+    """
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 

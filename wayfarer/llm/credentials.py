@@ -2,11 +2,14 @@
 
 Character Markov models, one of ordinary words and one of random strings for each alphabet that keys
 are written in, score each long token by its largest log-likelihood ratio. The random samples are
-hashed numbers. The ordinary ones are common words, the short words that texts open with and, once
+hashed numbers. The ordinary ones are common words, the short words of a sample of texts and, once
 those tell them apart, the long tokens that are not random: keys in the texts thus never count as
 ordinary, however many there are. Values that the fixed patterns find train nothing, as words often
 follow a name like "token". Everything is computed with DataFrame functions; a model is a table of a
 few thousand numbers.
+
+A text can hold any number of secrets. Arrays that grow match by match would take time in proportion
+to the square of that number, so matches are added up in runs, and then the runs.
 """
 
 from __future__ import annotations
@@ -41,10 +44,10 @@ EVEN_SHARE = 0.2
 # What to leave out of base64 text to get random strings of each usual alphabet.
 LEFT_OUT = {"base64": "=", "base62": "[+/=]", "hex": "[^0-9a-f]", "upper hex": "[^0-9A-F]", "base36": "[^0-9a-z]", "upper base36": "[^0-9A-Z]"}
 RANDOM_SAMPLES = 4000
-# Whole words too short to be judged; one that the end of the text may cut off is left out.
-WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?=[^A-Za-z0-9+/_=-])"
-# Characters at the start of each text that the ordinary model learns words from.
-OPENING = 300
+# Whole words too short to be judged.
+WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
+# Different texts that the ordinary model learns short words from, at most.
+SAMPLED_TEXTS = 2000
 # Ordinary words for texts that have few different ones of their own.
 COMMON = """
 the and that have for not with you this but his from they say her she will one all would there their what out about who
@@ -61,6 +64,23 @@ test_case example_test version_2 2024-01-15 2023-12-31 1999 2000 2010 10000 1234
 """
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+# Elements that are added up one by one.
+RUN = 256
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_runs(values: Column) -> Column:
+    """An array as an array of runs of ``RUN`` elements, the last one shorter."""
+
+    def cut(known: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.floor(F.size(known) / RUN).cast("int")), lambda n: n * RUN < F.size(known))
+        return F.transform(first, lambda n: F.slice(known, n * RUN + 1, RUN))
+
+    return let(values, cut)
 
 
 def matches(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -82,15 +102,28 @@ def matches(text: Column, kind: str, pattern: str, group: int = 0, least: int =
         return F.struct(end.alias("end"), longer.alias("found"))
 
     start = F.struct(F.lit(0).alias("end"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add)["found"]).otherwise(none)
+    sums = F.transform(in_runs(parts), lambda run: F.aggregate(run, start, add))
+    # Each run's spans count from its own beginning, which is where the runs before it end.
+    begun = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+    starts = lambda of: F.aggregate(of, begun, lambda x, run: F.struct((x["end"] + run["end"]).alias("end"), F.concat(x["starts"], F.array(x["end"])).alias("starts")))["starts"]
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["value"].alias("value"))
+    placed = let(sums, lambda of: F.flatten(F.zip_with(of, starts(of), lambda run, by: F.transform(run["found"], lambda s: moved(s, by)))))
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
-def remaining(token: Column, spans: Column) -> Column:
-    """The parts of a long token that ordered spans leave, where they are long enough to be judged."""
+def reach(spans: Column) -> Column:
+    """Where the last of some spans ends."""
+    return F.array_max(F.transform(spans, lambda s: s["end"]))
+
+
+def remaining(token: Column, runs: Column) -> Column:
+    """The parts of a long token that ordered spans, given in runs with where those begin and end,
+    leave; only parts that are long enough to be judged."""
     part = lambda start, end: F.struct(start.alias("start"), token["kind"].alias("kind"), end.alias("end"), F.substring(token["value"], start - token["start"] + 1, end - start).alias("value"))
     longer = lambda parts, start, end: F.when(end - start >= MIN_TOKEN, F.concat(parts, F.array(part(start, end)))).otherwise(parts)
     add = lambda so_far, span: F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), longer(so_far["parts"], so_far["at"], span["start"]).alias("parts"))
-    within = F.filter(spans, lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
+    meets = lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"])
+    within = F.flatten(F.transform(F.filter(runs, meets), lambda run: F.filter(run["spans"], meets)))
     start = F.struct(token["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
     return F.aggregate(within, start, add, lambda x: longer(x["parts"], x["at"], token["end"]))
 
@@ -100,7 +133,8 @@ def candidates(docs: DataFrame, base: str, tokens: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     found = [matches(text, "assign", ASSIGNED, 1, MIN_ASSIGNED), matches(text, "access", ACCESS_KEY), matches(text, "hex", HEX_KEY)]
     long = matches(text, "random", TOKEN)
-    apart = F.flatten(F.transform(long, lambda t: remaining(t, F.col(base))))
+    runs = F.transform(in_runs(F.col(base)), lambda run: F.struct(run[0]["start"].alias("start"), reach(run).alias("end"), run.alias("spans")))
+    apart = let(runs, lambda of: F.flatten(F.transform(long, lambda t: remaining(t, of))))
     return docs.withColumn(base, F.sort_array(F.concat(*found))).withColumn(tokens, F.when(F.size(base) > 0, apart).otherwise(long))
 
 
@@ -163,11 +197,17 @@ def randomness(token: Column, models: list[list[float]], ordinary: list[float])
     return F.aggregate(F.split(token, ""), start, add, largest) / (F.length(token) - 1)
 
 
-def trained(found: DataFrame, tokens: str) -> Callable[[Column], Column]:
-    """Whether a token is random, by models trained on the texts' openings and their long tokens."""
+def sampled_texts(docs: DataFrame, most: int = SAMPLED_TEXTS) -> DataFrame:
+    """Whole texts, those with the smallest hashes; a text counts once, however many copies it has."""
+    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
+
+
+def trained(docs: DataFrame, found: DataFrame, tokens: str) -> Callable[[Column], Column]:
+    """Whether a token is random, by models trained on a sample of texts and on all long tokens."""
     models = random_models(found.sparkSession)
-    opening = F.substring("text", 1, OPENING)
-    words = pair_counts(found.select(F.explode(F.regexp_extract_all(opening, F.lit(WORD), F.lit(0))).alias("value")))
+    words = pair_counts(sampled_texts(docs).select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value")))
     first = ordinary_model(words)
     long = found.select(F.explode(F.col(tokens)["value"]).alias("value"))
     long = pair_counts(long.where(randomness(F.col("value"), models, first) < MIN_RATIO))
@@ -179,15 +219,14 @@ def with_secrets(docs: DataFrame, base: str, spans: str, keep_text: bool = True)
     """Add ``base``, the spans of the fixed patterns, and ``spans``, those and the random tokens.
 
     Both are arrays of (start, kind, end, value) in order, kinds as numbers of ``KINDS``. Null and
-    empty texts have none. The model of ordinary words is trained on all given documents.
+    empty texts have none. The model of ordinary words is trained on the given documents.
     """
     tokens = unused_name("tokens", docs)
     found = candidates(docs, base, tokens)
-    found = materialize(found if keep_text else found.withColumn("text", F.substring("text", 1, OPENING)))
-    is_random = trained(found, tokens)
+    found = materialize(found if keep_text else found.drop("text"))
+    is_random = trained(docs, found, tokens)
     random = F.filter(tokens, lambda t: is_random(t["value"]))
-    found = found.withColumn(spans, F.sort_array(F.concat(base, random))).drop(tokens)
-    return found if keep_text else found.drop("text")
+    return found.withColumn(spans, F.sort_array(F.concat(base, random))).drop(tokens)
 
 
 def listed(spans: Column) -> Column:
@@ -207,13 +246,24 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with the value of each span replaced; overlapping values are replaced together."""
 
-    def add(so_far: Column, span: Column) -> Column:
-        start, at = span["end"] - F.length(span["value"]), so_far["at"]
-        before = F.when(start >= at, F.concat(F.substring(text, at + 1, start - at), F.lit(REPLACEMENT))).otherwise("")
-        return F.struct(F.greatest(at, span["end"]).alias("at"), F.concat(so_far["out"], before).alias("out"))
+    def replace(run: Column, part: Column, first: Column) -> Column:
+        """A run's part of the text, which begins at ``first``, up to the end of its last span."""
+
+        def add(so_far: Column, span: Column) -> Column:
+            start, at = span["end"] - F.length(span["value"]), so_far["at"]
+            before = F.when(start >= at, F.concat(F.substring(part, at - first + 1, start - at), F.lit(REPLACEMENT))).otherwise("")
+            return F.struct(F.greatest(at, span["end"]).alias("at"), F.concat(so_far["out"], before).alias("out"))
+
+        return F.aggregate(run, F.struct(first.alias("at"), F.lit("").alias("out")), add)["out"]
+
+    def add_run(so_far: Column, run: Column) -> Column:
+        at, end = so_far["at"], F.greatest(so_far["at"], reach(run))
+        out = let(F.substring(text, at + 1, end - at), lambda part: replace(run, part, at))
+        return F.struct(end.alias("at"), F.concat(so_far["out"], F.array(out)).alias("out"))
 
-    end = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, end)).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    end = lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, x["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(in_runs(spans), start, add_run, end)).otherwise(text)
 
 
 def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:

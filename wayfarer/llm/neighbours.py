@@ -46,6 +46,8 @@ class Forest:
     norm: float
     depth: int
     opened: int = 0
+    # Sampled vectors in each leaf of each tree, so at most as many as there are.
+    sizes: np.ndarray | None = None
 
     @classmethod
     def grow(cls, vectors: np.ndarray, norm: float, depth: int, trees: int = TREES, seed: int = SEED) -> Forest:
@@ -77,21 +79,23 @@ class Forest:
             out[:, tree] = (tree << self.depth) + node - len(cuts)
         return out
 
-    def search(self, queries: np.ndarray, most: int) -> list[list[int]]:
-        """For each query the leaves it opens, nearest first."""
+    def search(self, queries: np.ndarray, usual: int, least: int = 0) -> list[list[int]]:
+        """For each query the leaves it opens, nearest first: the usual number, and then more until
+        those of one tree hold ``least`` vectors or all are open."""
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         scaled = np.column_stack((queries * (self.norm / np.maximum(lengths, 1e-300)), np.zeros(len(queries))))
         inner, found = self.cuts.shape[1], []
         for query in scaled:
             sides = (self.directions @ query - self.cuts).tolist()
-            waiting, opened = [(0.0, tree, 0) for tree in range(len(sides))], []
-            while waiting and len(opened) < most:
+            waiting, opened, held = [(0.0, tree, 0) for tree in range(len(sides))], [], [0] * len(sides)
+            while waiting and (len(opened) < usual or max(held) < least):
                 border, tree, node = heappop(waiting)
                 while node < inner:
                     side = sides[tree][node]
                     heappush(waiting, (max(border, abs(side)), tree, 2 * node + 1 + (side <= 0)))
                     node = 2 * node + 1 + (side > 0)
                 opened.append((tree << self.depth) + node - inner)
+                held[tree] += int(self.sizes[opened[-1]])
             found.append(opened)
         return found
 
@@ -100,6 +104,7 @@ class Forest:
         queries = vectors[:TRIALS]
         best = np.argsort(-(queries @ vectors.T), axis=1)[:, : nearest + 1]
         leaves, total = self.leaves(vectors), self.cuts.shape[0] << self.depth
+        self.sizes = np.bincount(leaves.reshape(-1), minlength=total)
         reached = np.zeros(total + 1)
         for order, wanted in zip(self.search(queries, total), best):
             place = np.argsort(order)  # when each leaf is opened
@@ -171,7 +176,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
 
     schema = "leaf long, block long, own long, embedding array<float>"
     indexed = distinct.select("own", F.col("embedding").cast("array<float>")).mapInArrow(placed(forest.leaves, row_blocks, query_blocks, True), schema)
-    opened = searched.select("own", F.col("embedding").cast("array<float>")).mapInArrow(placed(lambda v: forest.search(v, forest.opened), query_blocks, row_blocks, False), schema)
+    opened = searched.select("own", F.col("embedding").cast("array<float>")).mapInArrow(placed(lambda v: forest.search(v, forest.opened, nearest + 1), query_blocks, row_blocks, False), schema)
 
     def rank(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]

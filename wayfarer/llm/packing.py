@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.bpe import encode
-from wayfarer.llm.corpus import read_table
+from wayfarer.llm.bpe import encoder, word_tokenizer_path
+from wayfarer.llm.corpus import bound_batches, read_table
 
 END_OF_DOCUMENT = 2
 # Examples that wait for a sequence at a time; bounds memory and the cost of each choice.
@@ -115,43 +115,56 @@ class Packer:
                 column[at] = column[self.waiting]
 
 
-def pack(examples: DataFrame, limits: Limits = Limits(), key: str = "doc_id", ids: str = "ids", prompt: str | None = None) -> DataFrame:
+def pack(
+    examples: DataFrame, limits: Limits = Limits(), key: str = "doc_id", ids: str = "ids", prompt: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Pack examples into sequences: one row per piece, with its place and its ids.
 
     ``ids`` holds packed little-endian unsigned 32-bit token ids, ``prompt`` how many of the first
     bear no loss (none by default; null counts as none). An example longer than a sequence or than
     what one has left is cut, and each token lies in exactly one piece. Examples without tokens
     have no piece. Each task packs the rows of its own partition, without a shuffle.
+
+    With ``tokenizer``, a vocabulary file, ``ids`` holds texts instead. The task that packs them also
+    encodes them and closes each with the end-of-document id; a null text is an empty one.
     """
     given = examples.select(
         F.col(key).alias("key"), F.col(ids).alias("ids"), (F.coalesce(F.col(prompt), F.lit(0)) if prompt else F.lit(0)).cast("long").alias("prompt")
     )
     key_type = given.schema["key"].dataType.simpleString()
+    end_id = END_OF_DOCUMENT.to_bytes(TOKEN_BYTES, "little") if tokenizer else b""
+    if tokenizer:
+        bound_batches()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, sequence=TaskContext.get().partitionId() << 40)
-        held: dict[int, tuple] = {}  # examples with tokens not yet placed: key, ids, tokens left
+        held: dict[int, tuple] = {}  # examples with tokens not yet placed: key, all tokens' number, first token left, those left
         number = 0
         names = "key", "start", "length", "n_tokens", "piece", "sequence_id", "offset"
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
-            out = []
+            out, placed = [], {}
             for name, start, length, sequence, offset in pieces:
-                own, tokens, left = held.pop(name)
-                if left > length:
-                    held[name] = own, tokens, left - length
-                out.append((own, start, length, len(tokens) // TOKEN_BYTES, tokens[start * TOKEN_BYTES : (start + length) * TOKEN_BYTES], sequence, offset))
+                own, size, first, left = held[name]
+                at = (start - first) * TOKEN_BYTES
+                out.append((own, start, length, size, left[at : at + length * TOKEN_BYTES], sequence, offset))
+                placed[name] = start + length
+            for name, end in placed.items():
+                own, size, first, left = held.pop(name)
+                if end < size:
+                    held[name] = own, size, end, left[(end - first) * TOKEN_BYTES :]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
         types = None
         for batch in batches:
             types = types or [batch.schema.field("key").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
             pieces: list[tuple] = []
-            for own, tokens, prompt_tokens in zip(*(batch.column(i) for i in range(3))):
-                tokens = tokens.as_py() or b""
+            coded = batch.column(1) if tokenizer is None else encoder(tokenizer).encode(batch.column(1))
+            for own, tokens, prompt_tokens in zip(batch.column(0), coded, batch.column(2)):
+                tokens = (tokens.as_py() or b"") + end_id
                 size = len(tokens) // TOKEN_BYTES
                 if size:
-                    held[number] = own.as_py(), tokens, size
+                    held[number] = own.as_py(), size, 0, tokens
                     pieces += packer.add(number, size, min(size, max(0, prompt_tokens.as_py())))
                     number += 1
                 if len(pieces) >= WAITING:
@@ -166,15 +179,9 @@ def pack(examples: DataFrame, limits: Limits = Limits(), key: str = "doc_id", id
     return given.mapInArrow(packed, schema).withColumnRenamed("key", key)
 
 
-def tokenized(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Documents as ids, each closed by the end-of-document id; a null text is an empty one."""
-    end = F.lit(END_OF_DOCUMENT.to_bytes(TOKEN_BYTES, "little"))
-    return docs.select("doc_id", F.concat(encode(F.coalesce("text", F.lit("")), path), end).alias("ids"))
-
-
 def packed_documents(docs: DataFrame, limits: Limits = Limits(), path: str | None = None) -> DataFrame:
     """Where each token of the documents lies in the packed sequences, with a checksum per piece."""
-    return pack(tokenized(docs, path), limits).select(
+    return pack(docs, limits, ids="text", tokenizer=path or word_tokenizer_path()).select(
         "doc_id", "start", "length", F.crc32("piece").alias("ids_crc32"), F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset"
     )
 

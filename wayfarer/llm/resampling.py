@@ -154,7 +154,8 @@ def resampled(docs: DataFrame, labels: DataFrame, into: str, keep_text: bool = T
     weight = log_weight(F.col("text"), ratios)
     weighed = marked.withColumn(into, F.struct(weight.alias("log_weight")))
     weighed = materialize(weighed if keep_text else weighed.drop("text"))
-    known = weighed.where(F.col(good).isNotNull()).select(F.col(f"{into}.log_weight").alias("weight"), F.col(good).alias("good")).limit(2 * LABELLED).toPandas()
+    # One row for each labelled id, however many documents share it.
+    known = weighed.where(F.col(good).isNotNull()).groupBy("doc_id").agg(F.min(f"{into}.log_weight").alias("weight"), F.first(good).alias("good")).toPandas()
     cut = best_cut(known.weight.to_numpy(float), known.good.to_numpy(bool)) if len(known) else float("-inf")
     scored = weighed.withColumn(into, F.col(into).withField("score", F.col(f"{into}.log_weight") + gumbel_noise(F.col("doc_id"), seed)))
     scores = scored.select(F.col(f"{into}.score").alias("score"), F.col(f"{into}.log_weight").alias("weight"))

@@ -4,7 +4,8 @@ Two 64-bit fingerprints that differ in at most two bits agree in at least six of
 bytes. Posting lists of single bytes would each hold a 256th of the corpus, so the index is keyed
 by the bytes of four positions at once: of the four pairs of neighbouring bytes at least two agree,
 and each of the six ways to choose two has its own lists. Pairs that meet there are kept if they
-share the guaranteed number of positional bytes, and then verified bit by bit.
+share the guaranteed number of positional bytes, a cheap test that rules out most, and then verified
+bit by bit, which alone decides.
 
 Lists of many close fingerprints (thousands of slightly edited copies) would yield a quadratic
 number of pairs. Their members meet at shared midpoints instead: fingerprints within two bits of
@@ -105,6 +106,13 @@ def close_links(prints: DataFrame) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).union(stars.select("node", "other")).distinct()
 
 
+def print_components(prints: DataFrame) -> DataFrame:
+    """The component of each distinct fingerprint, given as (bits, node): the smallest node in it."""
+    prints = materialize(prints)
+    roots = component_roots(close_links(prints))
+    return prints.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's fingerprint and component: the smallest key that a chain of fingerprints
     within two bits of each other reaches from it, its own included.
@@ -113,23 +121,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
     fingerprints are searched once, however many documents have them.
     """
     marked = materialize(docs.select(F.col(key), fingerprint(F.col("text"), shingle_words).alias("bits")))
-    prints = materialize(marked.groupBy("bits").agg(F.min(key).alias("node")))
-    roots = component_roots(close_links(prints))
-    components = prints.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
+    components = print_components(marked.groupBy("bits").agg(F.min(key).alias("node")))
     return marked.join(components, "bits").select(key, hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents with one of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Repeated ids count as one document. Those without an id are told apart by their texts and come
-    first in their group.
+    Rows that share an id but not their text are documents of their own, each judged by its own
+    group. Those without an id come last in theirs. Of rows with the same id and text one stays.
     """
-    key = unused_name("key", docs)
-    nameless = F.lit(-(1 << 62)) + F.shiftrightunsigned(F.xxhash64("text"), 2)
-    keyed = docs.withColumn(key, F.coalesce("doc_id", nameless))
-    kept = near_duplicates(keyed.select(key, "text"), key).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.join(kept, key).dropDuplicates([key]).select(docs.columns)
+    digest, name = unused_name("digest", docs), unused_name("name", docs)
+    marked = docs.select(fingerprint(F.col("text")).alias("bits"), F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text").alias("digest")).alias("name"))
+    # One row for each fingerprint, so that the size of a group of copies doesn't matter.
+    first = materialize(marked.groupBy("bits").agg(F.min("name").alias("name")))
+    components = print_components(first.select("bits", F.col("bits").alias("node")))
+    kept = first.join(components, "bits").groupBy("component_id").agg(F.min("name").alias(name)).select(name)
+    known = docs.withColumn(digest, F.xxhash64("text"))
+    found = known.join(kept, F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (F.col(digest) == F.col(name)["digest"]))
+    return found.dropDuplicates(["doc_id", digest]).select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,11 @@ HEADERS = {
 }
 
 
+def arrow_uri(path: str) -> str:
+    """Arrow's name for a path: it knows S3 by one scheme only."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 class FilePartition(InputPartition):
     def __init__(self, path: str):
         super().__init__(path)
@@ -59,13 +66,13 @@ class WarcReader(DataSourceReader):
                 self.wanted[header] = self.wanted.get(header, values) & values
 
     def partitions(self) -> list[FilePartition]:
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = fs.FileSystem.from_uri(arrow_uri(self.path))
         found = files.get_file_info(fs.FileSelector(root, recursive=True)) if files.get_file_info(root).type == fs.FileType.Directory else [files.get_file_info(root)]
         listed = [f for f in found if f.type == fs.FileType.File and not f.base_name.startswith(("_", "."))]
         return [FilePartition(f.path) for f in sorted(listed, key=lambda f: (-f.size, f.path))]
 
     def read(self, partition: FilePartition) -> Iterator[tuple]:
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = fs.FileSystem.from_uri(arrow_uri(self.path))
         with files.open_input_file(partition.path) as file:
             stream = gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file
             yield from self.records(io.BufferedReader(stream, BUFFER))
@@ -94,7 +101,9 @@ class WarcReader(DataSourceReader):
                     raise ValueError("a record ends before its length")
             else:
                 skip(stream, length)
-            size = int(http["content-length"]) if "content-length" in http else length
+            # Real servers send all sorts of lengths; one that is no number says nothing.
+            said = http.get("content-length", "")
+            size = int(said) if said.isascii() and said.isdigit() else length
             yield *(headers.get(h) for h in HEADERS.values()), size, payload
 
 
@@ -134,7 +143,7 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     """The records of a WARC file or folder, plain or gzipped, on any file system that Arrow opens.
 
     ``payload_length`` is that of the full payload, also for revisits. Equality filters on the
-    header columns reach the reader.
+    header columns reach the reader; for that, a setting of the whole session is switched on.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
@@ -160,6 +169,9 @@ def write_warc(pages: DataFrame, path: str) -> None:
     Of equal payloads of ``MIN_REVISIT_BYTES`` or more, the page with the largest id is stored and
     the others revisit it. A null html is an empty payload. Rows that repeat an id are records of
     their own, each judged by its own payload.
+
+    Spark compresses each file as a whole and names it ``.txt.gz``. Readers that jump to single
+    records expect ``.warc.gz`` with every record compressed on its own, and may refuse such a file.
     """
     payload = F.coalesce("html", F.lit(""))
     revisit = F.col("refers_to").isNotNull()
@@ -170,7 +182,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
         F.lit(f"WARC/1.1{LINE}"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", urn(F.col("page_id"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.lit(f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header("WARC-Refers-To", urn(F.col("refers_to"))),
