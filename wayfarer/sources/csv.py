@@ -2,16 +2,20 @@
 
 Text fields are written exactly: surrounding white space is kept, and a field holding a
 comma, quote or line break is quoted with quotes doubled inside, so the files read back
-unchanged. Files are split over tasks at line ends; where quoted fields hold line breaks, the
-readers need ``multi_line``, which gives each file to one task.
+unchanged. Times keep any fraction of a second and have none otherwise.
+
+Files are split over tasks at line ends. For files whose quoted fields may hold line breaks there is
+``read_csv_exchange``; the other readers need ``multi_line`` there, which gives each file to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.sources.records import read_records
+
 WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -19,7 +23,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 READ_OPTIONS = {
@@ -29,7 +32,7 @@ READ_OPTIONS = {
     "nullValue": "\0",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]",
 }
 
 
@@ -68,9 +71,40 @@ def read_csv_wellformed(spark: SparkSession, path: str, schema: T.StructType) ->
     return parsed.where(F.col(f"r.{corrupt}").isNull()).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
 
 
+def read_csv_exchange(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headerless CSV with every value as ``write_headerless`` was given it, line breaks included.
+
+    Fields are taken by position. A record with another number of fields, or with one that is no
+    value of its column's type, is dropped. A field with nothing in it is null, a quoted empty one
+    an empty text. Large files stay split over tasks.
+    """
+    # Files of other systems may end their lines with a carriage return, which is no part of a value.
+    record = F.regexp_replace("value", "\r\\z", "")
+    whole = record.rlike(f"\\A{FIELD}(?:,{FIELD}){{{len(schema.fields) - 1}}}\\z")
+    # With a comma before the first field as well, no match is empty and none is passed over.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
+    split = read_records(spark, path).where(whole).select(fields.alias("fields"))
+
+    def text(n: int) -> Column:
+        field = F.get("fields", F.lit(n))
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    texts = split.select(*(text(n).alias(f"text{n}") for n in range(len(schema.fields))))
+    values = texts.select("*", *(F.col(f"text{n}").try_cast(f.dataType).alias(f"value{n}") for n, f in enumerate(schema.fields)))
+    for n in range(len(schema.fields)):
+        values = values.where(F.col(f"value{n}").isNotNull() | F.col(f"text{n}").isNull())
+    return values.select(*(F.col(f"value{n}").alias(f.name) for n, f in enumerate(schema.fields)))
+
+
+def _exact(df: DataFrame) -> DataFrame:
+    """Times as text with as many digits as they have; the CSV writer knows only fixed formats."""
+    return df.select(*(F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f"`{f.name}`") for f in df.schema))
+
+
 def write_headerless(df: DataFrame, path: str) -> None:
     """Distributed headerless CSV export: one part file per task, no driver round trip."""
-    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=False)
+    _exact(df).write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=False)
 
 
 def write_report(df: DataFrame, path: str, order: list | None = None) -> None:
@@ -83,4 +117,4 @@ def write_report(df: DataFrame, path: str, order: list | None = None) -> None:
     single = df.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    single.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=True)
+    _exact(single).write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path, header=True)
