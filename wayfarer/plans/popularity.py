@@ -3,7 +3,8 @@
 A POI is the tuple ``(id, tags, lon, lat)`` and a fix ``(id, oid, lon, lat, time)``; each
 pair counts once however often its rows repeat. Counts are grouped by POI location, so
 POIs at the same coordinates add up. Pair counts never list pairs: both sides are
-collapsed to weighted locations and summed with ``radius_sums``.
+collapsed to weighted locations and summed with ``ring_sums``, for all radii in one pass, or with
+``radius_sums`` where each trajectory counts on its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.calendar import hour_of_day, in_years, is_workday, month_label, year_label
 from wayfarer.functions.geometry import Box, is_point
 from wayfarer.operators.proximity import distance_join, radius_sums
+from wayfarer.operators.rings import ring_sums
 from wayfarer.operators.selection import box_range, tags_contain
 from wayfarer.plans import city
 from wayfarer.session import fresh_path, materialize
@@ -56,9 +58,18 @@ def _monthly_sides(fixes: DataFrame, pois: DataFrame, years) -> tuple[DataFrame,
 
 
 def _monthly_counts(left: DataFrame, right: DataFrame, r: float) -> DataFrame:
-    sums = radius_sums(left, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("year", "month"), weight="fw")
+    return _monthly_swept(left, right, [r]).drop("radius")
+
+
+def _radius(radii) -> F.Column:
+    """The radius that a row of ``ring_sums`` numbers."""
+    return F.get(F.array(*(F.lit(int(r)) for r in radii)), F.col("radius").cast("int")).alias("radius")
+
+
+def _monthly_swept(left: DataFrame, right: DataFrame, radii) -> DataFrame:
+    sums = ring_sums(left, right, radii, right_xy=("px", "py"), keys=("year", "month"), weight="fw")
     return sums.select(
-        "year", F.col("x").alias("lon"), F.col("y").alias("lat"), "month", (F.col("pois") * F.col("w")).alias("count")
+        _radius(radii), "year", F.col("x").alias("lon"), F.col("y").alias("lat"), "month", (F.col("pois") * F.col("w")).alias("count")
     )
 
 
@@ -68,13 +79,8 @@ def poi_monthly_popularity(pois: DataFrame, fixes: DataFrame, r: float = city.PA
 
 
 def poi_monthly_popularity_sweep(pois: DataFrame, fixes: DataFrame, radii=city.SWEEP_RADII, years=city.POPULARITY_YEARS) -> DataFrame:
-    """The monthly popularity at every radius of ``radii``, in one plan over shared inputs."""
-    left, right = _monthly_sides(fixes, pois, years)
-    parts = [_monthly_counts(left, right, float(r)).select(F.lit(int(r)).alias("radius"), "*") for r in radii]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The monthly popularity at every radius of ``radii``, in one pass."""
+    return _monthly_swept(*_monthly_sides(fixes, pois, years), radii)
 
 
 def poi_monthly_top_k(pois: DataFrame, fixes: DataFrame, k: int = 10, r: float = city.PAIR_RADIUS, years=city.POPULARITY_YEARS) -> DataFrame:
@@ -104,7 +110,7 @@ def poi_category_popularity(pois: DataFrame, fixes: DataFrame, r: float = city.P
     located = pois.where(is_point("lon", "lat")).select("lon", "lat", category("tags").alias("category"))
     located = materialize(located.groupBy("lon", "lat", "category").agg(F.count(F.lit(1)).alias("n")))
     places = located.select(F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
-    near = radius_sums(places, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("year", "month"), weight="fw")
+    near = ring_sums(places, right, [r], right_xy=("px", "py"), keys=("year", "month"), weight="fw")
     joined = located.join(near, (located["lon"] == near["x"]) & (located["lat"] == near["y"]))
     return joined.groupBy("year", "month", "category").agg(F.sum(F.col("n") * F.col("w")).cast("long").alias("count"))
 
@@ -113,14 +119,9 @@ def poi_radius_sweep(pois: DataFrame, fixes: DataFrame, radii=city.SWEEP_RADII)
     """Distinct (POI, fix) pairs within each radius, any time."""
     right = materialize(_fix_locations(fixes.where(is_point("lon", "lat")), {}))
     left = materialize(_poi_locations(pois))
-    parts = []
-    for r in radii:
-        sums = radius_sums(left, right, float(r), left_xy=("x", "y"), right_xy=("px", "py"), weight="fw")
-        parts.append(sums.agg(F.sum(F.col("pois") * F.col("w")).alias("pairs")).select(F.lit(int(r)).alias("radius"), "pairs"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("radius", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"))
+    sums = ring_sums(left, right, radii, right_xy=("px", "py"), weight="fw").select(_radius(radii), (F.col("pois") * F.col("w")).alias("pairs"))
+    every = pois.sparkSession.createDataFrame([(int(r), 0) for r in radii], "radius int, pairs long")
+    return sums.union(every).groupBy("radius").agg(F.sum("pairs").cast("long").alias("pairs"))
 
 
 def poi_visit_counts(pois: DataFrame, fixes: DataFrame, r: float = city.PAIR_RADIUS) -> DataFrame:
