@@ -207,11 +207,8 @@ def radius_sums(
             .groupBy("_tx", "_ty", *keys)
             .agg(F.sum("_cw").alias("w"))
         )
-        seen_whole = seen_whole.hint("merge")
-        parts.append(
-            left.join(seen_whole, (left["_lx"] == seen_whole["_tx"]) & (left["_ly"] == seen_whole["_ty"]), "inner")
-            .select(*lcols, *keys, "w")
-        )
+        # With keys such as trajectories a single cell can hold a large share of all totals.
+        parts.append(salted_join(seen_whole, left, ["_tx", "_ty"], ["_lx", "_ly"], rows_per_task).select(*lcols, *keys, "w"))
 
     # Rim cells, classified against the exact left point.
     probes = (
@@ -224,10 +221,7 @@ def radius_sums(
     probes = probes.where(near2 <= F.lit(r2 * (1 + 1e-12))).withColumn("_whole", far2 <= F.lit(r2 * (1 - 1e-12)))
 
     whole = probes.where(F.col("_whole"))
-    totals = cell_totals.hint("merge")
-    whole_part = whole.join(
-        totals, (whole["_nx"] == totals["_gx"]) & (whole["_ny"] == totals["_gy"]), "inner"
-    ).select(*lcols, *keys, F.col("_cw").alias("w"))
+    whole_part = salted_join(cell_totals, whole, ["_gx", "_gy"], ["_nx", "_ny"], rows_per_task).select(*lcols, *keys, F.col("_cw").alias("w"))
 
     crossing = probes.where(~F.col("_whole")).drop("_whole")
     located = right.groupBy("_gx", "_gy", "_px", "_py", *keys).agg(F.sum("_pw").alias("_pw"))

@@ -4,25 +4,27 @@ Sort-tile tiling splits the points into ``s`` vertical slabs of equal count by x
 each slab into ``t`` tiles of equal count by y. A point's slab (or row) is the number of
 cuts strictly below its coordinate, so equal coordinates always share a slab or row.
 
-Exact cuts need each value's rank. The values are first reduced to a histogram of
-distinct values with counts (a partial aggregation, so a pile of equal values costs one
-row), then ranked by a two-level prefix sum: approximate quantiles split the distinct
-values into buckets, bucket totals give each bucket's offset, and a running sum within
-each bucket completes the rank. No step holds more than one bucket of distinct values in
-one task; the cut and bucket-bound tables have a fixed size per group and are broadcast.
+Exact cuts are found by narrowing. Approximate quantiles give each cut a narrow bracket of values.
+One more scan counts the rows between the brackets and every value within them, which is about a
+thousandth of the data and decides all cuts together. If even that is too much for the driver, the
+counts themselves are narrowed further; the data is not read again.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import Box, is_point
+from wayfarer.session import materialize
 
-# Distinct values per prefix-sum bucket are about (distinct values) / RANK_BUCKETS.
-RANK_BUCKETS = 256
+# Counted values that the driver takes at a time.
+MOST_COUNTED = 200_000
+# Stretches per cut that the values in brackets are parted into if there are more than that.
+FINER = 32
 QUANTILE_ACCURACY = 10_000
 
 
@@ -32,46 +34,102 @@ def tile_shape(n: int) -> tuple[int, int]:
     return s, math.ceil(n / s)
 
 
-def _group_key(groups: list[str]) -> list[Column]:
-    return [F.col(g) for g in groups] if groups else [F.lit(0).alias("_g")]
-
-
-def exact_cuts(df: DataFrame, value: str, groups: list[str], parts: int) -> DataFrame:
-    """Per group, cut ``k`` (1..parts-1) = least value with at least ``k * M / parts`` of
-    the group's ``M`` rows at or below it. Returns ``groups + [cuts]``, an ascending array."""
-    keys = [g for g in groups] or ["_g"]
-    hist = df.groupBy(*_group_key(groups), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    fractions = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    bounds = hist.groupBy(*keys).agg(F.percentile_approx("_v", fractions, QUANTILE_ACCURACY).alias("_bounds"))
-    # One row per group holding RANK_BUCKETS - 1 doubles: a fixed, small size to broadcast.
-    hb = hist.join(F.broadcast(bounds), keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
-    ).drop("_bounds")
-    totals = hb.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bn"))
-    by_group = Window.partitionBy(*keys)
-    offsets = totals.select(
-        *keys,
-        "_bucket",
-        (F.sum("_bn").over(by_group.orderBy("_bucket")) - F.col("_bn")).alias("_off"),
-        F.sum("_bn").over(by_group).alias("_m"),
-    )
-    running = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hb.join(offsets, [*keys, "_bucket"]).withColumn("_cum", F.col("_off") + F.sum("_n").over(running))
-    # Row v is cut k when cum_before(v) < k*M/parts <= cum(v); integer division keeps it exact.
-    k_lo = F.expr(f"((_cum - _n) * {parts}) div _m") + F.lit(1)
-    k_hi = F.least(F.expr(f"(_cum * {parts}) div _m"), F.lit(parts - 1))
-    cuts = ranked.where(k_lo <= k_hi).select(*keys, "_v", F.explode(F.sequence(k_lo, k_hi)).alias("_k"))
-    out = cuts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_k", "_v"))).alias("_c"))
-    return out.select(*keys, F.transform("_c", lambda c: c["_v"]).alias("cuts"))
+def _counted(values: DataFrame, brackets: dict[int, list[tuple[float, float]]]) -> DataFrame:
+    """The rows (g, v, n) with those between two brackets of their group summed up into one.
+
+    Such a sum stands at its largest value, below every value of the next bracket, and has ``exact``
+    false. What lies within brackets stays as it is: values are counted each for itself.
+    """
+    inside, place = F.lit(False), F.lit(0)
+    for g, own in brackets.items():
+        here = F.array(*(F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in own))
+        inside = F.when(F.col("g") == g, F.exists(here, lambda b: F.col("v").between(b["low"], b["high"]))).otherwise(inside)
+        place = F.when(F.col("g") == g, F.size(F.filter(here, lambda b: b["high"] < F.col("v")))).otherwise(place)
+    marked = values.select("g", "v", "n", inside.alias("inside"), (inside & F.col("exact")).alias("exact"), place.alias("place"))
+    own = F.when(F.col("inside"), F.col("v")).alias("own")
+    return marked.groupBy("g", "place", "exact", own).agg(F.max("v").alias("v"), F.sum("n").alias("n")).select("g", "v", "n", "exact")
+
+
+def _merged(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    out: list[tuple[float, float]] = []
+    for low, high in sorted(brackets):
+        if out and low <= out[-1][1]:
+            out[-1] = out[-1][0], max(high, out[-1][1])
+        else:
+            out.append((low, high))
+    return out
+
+
+def _finer(counted: DataFrame, parts: int) -> dict[int, list[tuple[float, float]]]:
+    """Narrower brackets for counted values: the stretch between two of their quantiles that each cut lies in."""
+    fractions = [i / (FINER * parts) for i in range(FINER * parts + 1)]
+    borders = {r.g: sorted(set(r.borders)) for r in counted.where("exact").groupBy("g").agg(F.percentile_approx("v", fractions, QUANTILE_ACCURACY).alias("borders")).collect()}
+    place = F.lit(0)
+    for g, own in borders.items():
+        place = F.when(F.col("g") == g, _rank_below(own, "v")).otherwise(place)
+    out: dict[int, list[tuple[float, float]]] = {}
+    for g, rows in _by_group(counted.groupBy("g", place.alias("place")).agg(F.sum("n").alias("n")).orderBy("g", "place").collect()).items():
+        total, so_far, k = sum(r.n for r in rows), 0, 1
+        for r in rows:
+            so_far += r.n
+            while k < parts and so_far * parts >= k * total:
+                own = borders.get(g, [])
+                out.setdefault(g, []).append((own[r.place - 1] if r.place else -math.inf, own[r.place] if r.place < len(own) else math.inf))
+                k += 1
+    return {g: _merged(own) for g, own in out.items()}
+
+
+def _by_group(rows: list) -> dict[int, list]:
+    out: dict[int, list] = {}
+    for r in rows:
+        out.setdefault(r.g, []).append(r)
+    return out
+
 
+def exact_cuts(df: DataFrame, value: str, parts: int, group: str | None = None) -> dict[int, list[float]]:
+    """Per group, cut ``k`` (1..parts-1) = least value with at least ``k * M / parts`` of the group's
+    ``M`` rows at or below it, in ascending order.
 
-def approx_cuts(df: DataFrame, value: str, groups: list[str], parts: int, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    ``value`` must be finite. Groups are whole numbers; without a column there is one, 0.
+    """
+    if parts < 2:
+        return {}
+    values = df.select((F.col(group) if group else F.lit(0)).alias("g"), F.col(value).cast("double").alias("v"), F.lit(1).alias("n"), F.lit(True).alias("exact"))
+    margin = 2 / QUANTILE_ACCURACY
+    while True:
+        borders = [min(1.0, max(0.0, k / parts + side)) for k in range(1, parts) for side in (-margin, margin)]
+        approximate = values.groupBy("g").agg(F.percentile_approx("v", borders, QUANTILE_ACCURACY).alias("borders")).collect()
+        # A margin as wide as the table brackets everything.
+        wide = margin >= 1
+        brackets = {r.g: [(-math.inf, math.inf)] if wide else _merged(list(zip(r.borders[::2], r.borders[1::2]))) for r in approximate}
+        counted = materialize(_counted(values, brackets))
+        while counted.count() > MOST_COUNTED:
+            counted = materialize(_counted(counted, _finer(counted, parts)))
+        cuts = {g: _chosen(sorted(rows, key=lambda r: r.v), parts) for g, rows in _by_group(counted.collect()).items()}
+        if all(own is not None for own in cuts.values()):
+            return cuts
+        margin *= 100
+
+
+def _chosen(rows: list, parts: int) -> list[float] | None:
+    """The cuts of one group from its counts in order; none if a cut lies between brackets."""
+    total, so_far, out = sum(r.n for r in rows), 0, []
+    for r in rows:
+        so_far += r.n
+        while len(out) < parts - 1 and so_far * parts >= (len(out) + 1) * total:
+            if not r.exact:
+                return None
+            out.append(r.v)
+    return out
+
+
+def approx_cuts(df: DataFrame, value: str, parts: int, group: str | None = None, accuracy: int = QUANTILE_ACCURACY) -> dict[int, list[float]]:
     """Cuts from ``percentile_approx``: rank error at most about ``rows / accuracy``."""
-    keys = [g for g in groups] or ["_g"]
+    if parts < 2:
+        return {}
     fractions = [k / parts for k in range(1, parts)]
-    return df.groupBy(*_group_key(groups)).agg(
-        F.array_sort(F.percentile_approx(value, fractions, accuracy)).alias("cuts")
-    ).select(*keys, "cuts")
+    rows = df.groupBy((F.col(group) if group else F.lit(0)).alias("g")).agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
+    return {r.g: sorted(r.cuts) for r in rows.collect()}
 
 
 def _rank_below(cuts: list[float], value: str) -> Column:
@@ -81,27 +139,35 @@ def _rank_below(cuts: list[float], value: str) -> Column:
     return F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c < F.col(value))).cast("int")
 
 
-def _cut_values(cuts: DataFrame, key: str | None) -> dict:
-    """The cut table, at most one row per group holding a fixed number of values, as a dict."""
-    return {(row[key] if key else 0): list(row["cuts"]) for row in cuts.collect()}
+@dataclass(frozen=True)
+class Cuts:
+    """The borders of a tiling: x cuts, and per slab between them its y cuts."""
 
+    n: int
+    x: list[float]
+    y: dict[int, list[float]]
 
-def assign_tiles(points: DataFrame, n: int, x="lon", y="lat", exact: bool = True) -> DataFrame:
-    """Append ``tile = slab * t + row`` to every point (``points`` must have finite x, y).
+    def tile(self, x: str = "lon", y: str = "lat") -> Column:
+        """``slab * t + row`` of a point. The cuts have a fixed size and are part of the expression,
+        so tiling is a projection without a join."""
+        slab, row = _rank_below(self.x, x), F.lit(0)
+        for own, cuts in sorted(self.y.items()):
+            row = F.when(slab == own, _rank_below(cuts, y)).otherwise(row)
+        return (slab * F.lit(tile_shape(self.n)[1]) + row).cast("int")
 
-    The cuts are computed by distributed aggregations; their result, ``s - 1`` x cuts and
-    ``t - 1`` y cuts per slab, has a fixed size and is inlined into the tile expression,
-    so tiling itself is a map-side projection with no join.
-    """
+
+def find_cuts(points: DataFrame, n: int, x: str = "lon", y: str = "lat", exact: bool = True) -> Cuts:
+    """The cuts that part ``points``, whose x and y must be finite, into about ``n`` equal tiles."""
     s, t = tile_shape(n)
     cuts = exact_cuts if exact else approx_cuts
-    xcuts = _cut_values(cuts(points, x, [], s), None).get(0, [])
-    slabbed = points.withColumn("_slab", _rank_below(xcuts, x))
-    ycuts = _cut_values(cuts(slabbed, y, ["_slab"], t), "_slab")
-    row = F.lit(0)
-    for slab in sorted(ycuts):
-        row = F.when(F.col("_slab") == slab, _rank_below(ycuts[slab], y)).otherwise(row)
-    return slabbed.withColumn("tile", (F.col("_slab") * F.lit(t) + row).cast("int")).drop("_slab")
+    xcuts = cuts(points, x, s).get(0, [])
+    slabbed = points.select(_rank_below(xcuts, x).alias("_slab"), F.col(y).alias("_y"))
+    return Cuts(n, xcuts, cuts(slabbed, "_y", t, "_slab"))
+
+
+def assign_tiles(points: DataFrame, n: int, x: str = "lon", y: str = "lat", exact: bool = True) -> DataFrame:
+    """Append each point's ``tile`` (``points`` must have finite x, y)."""
+    return points.withColumn("tile", find_cuts(points, n, x, y, exact).tile(x, y))
 
 
 def tile_rectangles(tiled: DataFrame, x="lon", y="lat") -> DataFrame:

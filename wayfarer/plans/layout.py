@@ -7,6 +7,7 @@ later box queries skip whole tiles, and the tile rectangles show how the points
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,15 @@ from wayfarer.operators.selection import box_range
 from wayfarer.operators.sampling import bernoulli_sample, poisson_sample
 from wayfarer.operators.tiling import assign_tiles, quadtree_leaves, tile_rectangles, write_by_tile
 from wayfarer.plans import city
-from wayfarer.session import fresh_path, materialize, output_path
+from wayfarer.plans.store import TiledStore
+from wayfarer.session import fresh_path, materialize, output_path, state_path
 from wayfarer.sources.csv import write_headerless
 from wayfarer.sources.tables import FIX_COLUMNS, FIX_SCHEMA, FIXES, read_fixes, table_path
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
+# The store that is extended starts with what was received before this time.
+FIRST_LOAD_BEFORE = datetime(2010, 1, 1)
 
 
 def spatial_partition(fixes: DataFrame, path: str, n: int = city.TILES, exact: bool = True) -> DataFrame:
@@ -156,6 +160,15 @@ def partition_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_overview(read_fixes(spark, data_dir), fresh_path(spark, "partition_overview"))
 
 
+def extend_tiled_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fixes received before 2010 by tile, add the later ones, and report how full the tiles are."""
+    store = TiledStore(spark, state_path(spark, "tiled_fixes", table_path(data_dir, FIXES)))
+    fixes = read_fixes(spark, data_dir)
+    store.load(fixes, before=FIRST_LOAD_BEFORE)
+    store.load(fixes)
+    return store.fill()
+
+
 def box_range_on_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the box query from the fixes stored by tile; build that store on the first call."""
     path = tiled_store(spark, data_dir)
@@ -203,6 +216,22 @@ SELECT tile, min(lon) AS min_x, max(lon) AS max_x, min(lat) AS min_y, max(lat) A
 FROM ({TILED_FIXES_SQL}) GROUP BY tile
 """
 
+EXTEND_TILED_STORE_SQL = """
+WITH p AS (SELECT *, received < TIMESTAMP '2010-01-01' AS early FROM gps_fixes
+           WHERE lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)),
+hx AS (SELECT lon AS v, count(*) AS n FROM p WHERE early GROUP BY lon),
+cx AS (SELECT v, sum(n) OVER (ORDER BY v) AS cum, (SELECT sum(n) FROM hx) AS m FROM hx),
+xc AS (SELECT k, min(v) AS cut FROM cx, range(1, 8) t(k) WHERE cum * 8 >= k * m GROUP BY k),
+ps AS (SELECT p.*, (SELECT count(*) FROM xc WHERE xc.cut < p.lon) AS slab FROM p),
+hy AS (SELECT slab, lat AS v, count(*) AS n FROM ps WHERE early GROUP BY slab, lat),
+cy AS (SELECT slab, v, sum(n) OVER (PARTITION BY slab ORDER BY v) AS cum, sum(n) OVER (PARTITION BY slab) AS m FROM hy),
+yc AS (SELECT slab, k, min(v) AS cut FROM cy, range(1, 8) t(k) WHERE cum * 8 >= k * m GROUP BY slab, k)
+SELECT CAST(slab * 8 + (SELECT count(*) FROM yc WHERE yc.slab = ps.slab AND yc.cut < ps.lat) AS INTEGER) AS tile,
+       count(*) FILTER (WHERE early) AS first_rows, count(*) FILTER (WHERE NOT early) AS added_rows,
+       min(lon) AS min_x, max(lon) AS max_x, min(lat) AS min_y, max(lat) AS max_y
+FROM ps GROUP BY 1
+"""
+
 QUADTREE_TILES_SQL = """
 WITH RECURSIVE p AS (
   SELECT lon, lat FROM gps_fixes
