@@ -166,3 +166,13 @@ def test_different_points_far_from_the_origin_match_within_the_radius(spark):
     weighted = [(p, "a", 1) for p in points]
     for fine in (1, 4):
         assert _sums(spark, points, weighted, 100.0, fine) == _brute_sums(points, weighted, 100.0)
+
+
+def test_radius_sums_where_one_cell_holds_many_keys(spark):
+    """A crowded spot of many trajectories is split over tasks without losing or repeating a sum."""
+    right = [(float(n % 3), float(n % 5), n % 90) for n in range(450)]
+    left = [(float(10 * n), 0.0) for n in range(12)]
+    rdf = spark.createDataFrame(right, "px double, py double, who long")
+    found = radius_sums(spark.createDataFrame(left, "x double, y double"), rdf, 50.0, right_xy=("px", "py"), keys=("who",), rows_per_task=7)
+    expected = Counter((*a, who) for a in left for x, y, who in right if _near(a, (x, y), 50.0))
+    assert {(r.x, r.y, r.who): r.w for r in found.collect()} == expected
