@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.dedupe import first_arrivals
 from wayfarer.plans import ingest, popularity, presence, quality
+from wayfarer.plans.hotspots import seasonal_hotspots
 from wayfarer.plans.presence import workday_hourly_presence
 from wayfarer.sources.lines import classify_fix_lines
 from wayfarer.sources.tables import FIX_SCHEMA, FIXES
-from wayfarer.streaming import jobs
+from wayfarer.streaming import hotspots, jobs
 
 FIX_ARROW = pa.schema([
     ("id", pa.int64()), ("oid", pa.int64()), ("lon", pa.float64()), ("lat", pa.float64()),
@@ -96,6 +97,31 @@ def test_live_presence_equals_batch_after_restart(spark, scratch):
     assert _rows(spark.read.parquet(res).select("hour", "count")) == _rows(batch)
 
 
+def test_live_hotspots_equal_batch_in_any_order_and_after_a_restart(spark, scratch):
+    rows = _fix_rows(500, seed=6) + [(1, 1, -0.0, 5.0, dt.datetime(2009, 3, 3), None), (1, 1, 0.0, 5.0, dt.datetime(2009, 3, 3), None)]
+    rows += [(2, 2, x, 4463408.0, None, None) for x in (-322357.0, 1e17, None, float("nan"))]
+    # Fixes out of season come to places already counted, and the other way round.
+    rows += [(3, 3, *row[2:4], dt.datetime(2009, 9, 1 + n % 9), None) for n, row in enumerate(rows[:90])]
+    random.Random(1).shuffle(rows)
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    stream = lambda: hotspots.new_fixes_stream(jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1))
+    for start, part in ((0, rows[:300]), (2, rows[200:])):
+        _write_parts(src, FIXES, part, FIX_ARROW, 2, start=start)
+        jobs.run_available(stream(), "append", hotspots.hotspot_sink(out), ck)
+        everything = rows[:300] if start == 0 else rows
+        assert _rows(hotspots.live_hotspots(spark, out)) == _rows(seasonal_hotspots(spark.createDataFrame(everything, FIX_SCHEMA)))
+
+
+def test_replayed_hotspot_batch_replaces_its_part(spark, scratch):
+    first, second = _fix_rows(100, seed=7), _fix_rows(100, seed=8)
+    sink = hotspots.hotspot_sink(scratch)
+    fixes = [spark.createDataFrame(rows, FIX_SCHEMA).drop("received").distinct() for rows in (first, second)]
+    for batch_id in (0, 1, 1):
+        sink(fixes[batch_id], batch_id)
+    assert _rows(hotspots.live_hotspots(spark, scratch)) == _rows(seasonal_hotspots(spark.createDataFrame(first + second, FIX_SCHEMA)))
+
+
 def test_streamed_lines_equal_batch_ingestion(spark, scratch):
     # Made-up upload lines, including a header, a blank, a bad time and a repeated line number.
     lines = [("f1", 1, "id,oid,lon,lat,time"), ("f1", 2, "1,7,1.0,2.0,2009-01-01 00:00:00"),

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wayfarer.functions.geometry import is_point
 from wayfarer.operators.proximity import FAR_CELLS, PAD, join_cell
+from wayfarer.operators.skew import dealt_groups
 
 # A block's side in largest radii: wider blocks hold more rows, narrower ones need more copies.
 BLOCK_RADII = 4
@@ -100,7 +101,7 @@ def _distinct(columns: list[pa.ChunkedArray], rows: int) -> tuple[np.ndarray, np
     return np.unique(code, return_index=True)[1], code
 
 
-def _reach(v: Column, r: float, side: float) -> Column:
+def blocks_within(v: Column, r: float, side: float) -> Column:
     """The blocks along one axis that hold values within ``r`` of ``v``; far from the origin, where
     block numbers are rounded, one more on either side."""
     more = F.when(F.abs(v) < F.lit(side * (1 << 30)), 0).otherwise(1)
@@ -126,19 +127,9 @@ def ring_sums(
     given = right.where(is_point(*right_xy)).select(*(F.col(c).alias(f"_r{n}") for n, c in enumerate(right_xy)), *keys, w.alias("_w"))
     given = given.withColumn("_bx", join_cell("_r0", side)).withColumn("_by", join_cell("_r1", side))
     lx, ly = (F.col(c).cast("double") for c in left_xy)
-    asked = left.where(is_point(*left_xy)).withColumn("_bx", F.explode(_reach(lx, reach, side))).withColumn("_by", F.explode(_reach(ly, reach, side)))
+    asked = left.where(is_point(*left_xy)).withColumn("_bx", F.explode(blocks_within(lx, reach, side))).withColumn("_by", F.explode(blocks_within(ly, reach, side)))
 
-    # Blocks that one task shouldn't hold whole: each side is dealt over chunks and copied to the other's.
-    block = ["_bx", "_by"]
-    chunks = lambda rows, name: rows.groupBy(*block).agg(F.ceil(F.count("*") / rows_per_chunk).alias(name)).where(F.col(name) > 1)
-    large = chunks(asked, "_ln").join(chunks(given, "_rn"), block, "full")
-
-    def dealt(rows: DataFrame, own: str, other: str, own_chunk: str, other_chunk: str) -> DataFrame:
-        mine = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
-        copies = F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)
-        return rows.join(large, block, "left").withColumn(own_chunk, mine).withColumn(other_chunk, F.explode(copies)).drop("_ln", "_rn")
-
-    group = [*block, "_lc", "_rc"]
+    asked, given, group = dealt_groups(asked, given, ["_bx", "_by"], rows_per_chunk)
     own_names, keys = left.columns, list(keys)
     names = [*own_names, *keys, "radius", "w"]
 
@@ -155,5 +146,5 @@ def ring_sums(
 
     schema = StructType([*(left.schema[c] for c in left.columns), *(right.schema[k] for k in keys), StructField("radius", LongType()), StructField("w", LongType())])
     empty = left.sparkSession.createDataFrame([], schema).toArrow()
-    met = dealt(asked, "_ln", "_rn", "_lc", "_rc").groupBy(*group).cogroup(dealt(given, "_rn", "_ln", "_rc", "_lc").groupBy(*group)).applyInArrow(add, schema)
+    met = asked.groupBy(*group).cogroup(given.groupBy(*group)).applyInArrow(add, schema)
     return met.groupBy(*names[:-1]).agg(F.sum("w").alias("w"))

@@ -129,7 +129,7 @@ def poi_monthly_popularity_stream(
 
 # Deduplicated feed and line ingestion, written per batch.
 
-def _batch_folder(path: str, batch_id: int) -> str:
+def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
 
@@ -158,7 +158,7 @@ def dedupe_sink(path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*FIX_SCHEMA.fieldNames())
-        new.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        new.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return write
 
@@ -182,7 +182,7 @@ def ingest_sink(path: str):
         for outcome in (VALID, INVALID, SKIPPED):
             fields = FIX_LINE_SCHEMA.names if outcome == VALID else ["reason"] if outcome == INVALID else []
             part = lines.where(F.col("outcome") == outcome).select("file_name", "line_no", "line", *fields)
-            part.write.mode("overwrite").parquet(_batch_folder(f"{path}/{outcome}", batch_id))
+            part.write.mode("overwrite").parquet(batch_folder(f"{path}/{outcome}", batch_id))
         lines.unpersist()
 
     return write
@@ -212,13 +212,13 @@ def curated_feed(spark: SparkSession, path: str) -> DataFrame:
 # the result table. Checkpoints and results lie together in one folder, keyed by the
 # source folder (see ``session.state_path``).
 
-def _place(spark: SparkSession, name: str, data_dir: str) -> str:
+def place_of(spark: SparkSession, name: str, data_dir: str) -> str:
     return state_path(spark, f"streams/{name}", data_dir)
 
 
 def stream_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fixes into the live workday presence report and return it."""
-    base = _place(spark, "workday_hourly_presence", data_dir)
+    base = place_of(spark, "workday_hourly_presence", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     report = workday_hourly_presence_stream(stream)
     run_available(report, "complete", overwrite_result(f"{base}/result"), f"{base}/checkpoint")
@@ -227,7 +227,7 @@ def stream_workday_hourly_presence_job(spark: SparkSession, data_dir: str) -> Da
 
 def stream_on_time_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fixes into the on-time and late hourly counts and return them."""
-    base = _place(spark, "on_time_hourly_counts", data_dir)
+    base = place_of(spark, "on_time_hourly_counts", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     report = on_time_hourly_counts_stream(stream)
     run_available(report, "complete", overwrite_result(f"{base}/result"), f"{base}/checkpoint")
@@ -237,7 +237,7 @@ def stream_on_time_hourly_counts_job(spark: SparkSession, data_dir: str) -> Data
 
 def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fixes into the monthly POI popularity report and return it."""
-    base = _place(spark, "poi_monthly_popularity", data_dir)
+    base = place_of(spark, "poi_monthly_popularity", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     pois = spark.read.schema(POI_SCHEMA).parquet(f"{data_dir.rstrip('/')}/poi_places.parquet")
     report = poi_monthly_popularity_stream(stream, pois)
@@ -247,7 +247,7 @@ def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> Dat
 
 def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fixes through the live dedupe and return the deduplicated feed."""
-    base = _place(spark, "dedupe_fixes", data_dir)
+    base = place_of(spark, "dedupe_fixes", data_dir)
     stream = table_stream(spark, data_dir, FIXES, FIX_SCHEMA)
     run_available(first_arrivals_stream(stream), "update", dedupe_sink(f"{base}/fixes"), f"{base}/checkpoint")
     return curated_feed(spark, f"{base}/fixes")
@@ -255,7 +255,7 @@ def stream_dedupe_fixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_fix_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the upload lines into a typed table and a quarantine; return the typed table."""
-    base = _place(spark, "ingest_fix_lines", data_dir)
+    base = place_of(spark, "ingest_fix_lines", data_dir)
     stream = least_lines_stream(table_stream(spark, data_dir, FIX_LINES, LINE_SCHEMA))
     run_available(stream, "update", ingest_sink(f"{base}/lines"), f"{base}/checkpoint")
     return ingested(spark, f"{base}/lines", VALID).select("file_name", "line_no", *FIX_LINE_SCHEMA.names)
