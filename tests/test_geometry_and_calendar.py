@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from fractions import Fraction
+from random import Random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import hour_of_day, in_date_ranges, is_workday, weekday_name
-from wayfarer.functions.geometry import grid_cell, in_box, in_circle, is_point, quadrant
+from wayfarer.functions.geometry import grid_cell, in_box, in_circle, is_point, offsets_within, quadrant, within
 from wayfarer.operators.selection import tags_contain
 from wayfarer.plans import city
 
@@ -30,6 +34,26 @@ def test_circle_rim_is_included_and_corners_are_not(spark):
     assert got == [True, False, False]
 
 
+def test_distances_are_compared_without_rounding(spark):
+    draw = Random(3)
+    pairs = []
+    for n in range(6000):
+        far = 20_000.0 if n % 2 else 1.0
+        x, y, angle = far * draw.uniform(-400, -200), far * draw.uniform(200, 400), draw.uniform(0, 6.3)
+        u, v = x + 100 * math.cos(angle), y + 100 * math.sin(angle)
+        pairs.append((x, y, u, math.nextafter(v, draw.choice((0.0, 1e9)))))
+    # Triangles with whole sides, their corners moved by the least step or not at all.
+    for dx, dy in ((60.0, 80.0), (28.0, -96.0), (-0.0, -100.0)):
+        pairs += [(x, 0.0, x + dx, near) for x in (0.0, 1024.0) for near in (dy, math.nextafter(dy, 0.0), math.nextafter(dy, 200.0), math.nextafter(dy, -200.0))]
+    want = [(Fraction(x) - Fraction(u)) ** 2 + (Fraction(y) - Fraction(v)) ** 2 <= 10_000 for x, y, u, v in pairs]
+    rounded = [(x - u) ** 2 + (y - v) ** 2 <= 10_000 for x, y, u, v in pairs]
+    assert want != rounded
+    rows = spark.createDataFrame(pairs, "x double, y double, u double, v double").coalesce(1)
+    assert [r.ok for r in rows.select(within("x", "y", "u", "v", 100.0).alias("ok")).collect()] == want
+    x, y, u, v = np.array(pairs).T
+    assert offsets_within(x - u, y - v, (x - u) ** 2 + (y - v) ** 2, 100.0).tolist() == want
+
+
 def test_quadrant_split_sends_lines_west_and_south(spark):
     df = _points(spark, [(-324297.5, 4461397.0), (-324297.5, 4461397.25), (-324297.0, 4461397.0), (-324297.0, 4461398.0)])
     got = [r.q for r in df.select(quadrant(*city.CITY_SPLIT).alias("q")).collect()]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wayfarer.functions.geometry import is_point
+from wayfarer.functions.geometry import is_point, offsets_within
 from wayfarer.operators.proximity import FAR_CELLS, PAD, join_cell
 from wayfarer.operators.skew import dealt_groups
 
@@ -85,8 +85,8 @@ def sums_within(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np
             until = min(end, at + step)
             dx, dy = asked.x[at:until, None] - x, asked.y[at:until, None] - y
             apart = dx * dx + dy * dy
-            for k, square in enumerate(squares):
-                out[at:until, k] += (apart <= square) @ w
+            for k, r in enumerate(radii):
+                out[at:until, k] += offsets_within(dx, dy, apart, float(r)) @ w
     placed = np.empty_like(out)
     placed[asked.order] = out
     return placed

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.geometry import Box
+from wayfarer.functions.geometry import Box, offsets_within
 from wayfarer.operators.proximity import join_cell
 from wayfarer.operators.rings import blocks_within
 from wayfarer.operators.skew import dealt_groups
@@ -42,7 +42,7 @@ def first_met(own: np.ndarray, others: np.ndarray, who: np.ndarray, r: float) ->
     while start < len(own) and len(others):
         rows = own[start : start + min(step, max(1, PAIRS // len(others)))]
         late, dx, dy = (others[:, k] - rows[:, k, None] for k in range(3))
-        meets = (late >= 0) & (late <= HOUR) & (dx * dx + dy * dy <= r * r)
+        meets = (late >= 0) & (late <= HOUR) & offsets_within(dx, dy, dx * dx + dy * dy, float(r))
         hit = np.flatnonzero(meets.any(axis=0))
         for other, row in zip(who[hit].tolist(), (start + meets[:, hit].argmax(axis=0)).tolist()):
             found[other] = min(row, found.get(other, row))
@@ -68,7 +68,11 @@ def encounters(fixes: DataFrame, r: float = city.PAIR_RADIUS, box: Box = city.CI
         .withColumn("bx", F.explode(blocks_within(F.col("x"), r, side)))
         .withColumn("by", F.explode(blocks_within(F.col("y"), r, side)))
     )
-    early, late, group = dealt_groups(early, late, ["bx", "by", "hour"], rows_per_chunk)
+    # Most places see one object in an hour; the later side holds the earlier one's fixes too.
+    place = ["bx", "by", "hour"]
+    shared = materialize(late.groupBy(*place).agg(F.min("who").alias("a"), F.max("who").alias("b")).where("a < b").select(*place))
+    early, late = (rows.join(shared, place, "left_semi") for rows in (early, late))
+    early, late, group = dealt_groups(early, late, place, rows_per_chunk)
 
     def meet(early: pa.Table, late: pa.Table) -> pa.Table:
         # Microseconds since 1970 are exact in doubles.
