@@ -113,6 +113,22 @@ def test_live_hotspots_equal_batch_in_any_order_and_after_a_restart(spark, scrat
         assert _rows(hotspots.live_hotspots(spark, out)) == _rows(seasonal_hotspots(spark.createDataFrame(everything, FIX_SCHEMA)))
 
 
+def test_late_fixes_lengthen_and_join_visits(spark, scratch):
+    x, y, start = -322357.0, 4463408.0, dt.datetime(2009, 3, 2, 6)
+    fix = lambda minute, id=1, far=0.0: (id, 5, x + far, y, start + dt.timedelta(minutes=minute), start)
+    src, res, ck = (os.path.join(scratch, d) for d in ("src", "res", "ck"))
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    steps = [
+        ([fix(0), fix(60), fix(60), fix(91)], [(5, at(0), at(0), 1, 1), (5, at(60), at(60), 1, 1), (5, at(91), at(91), 1, 1)]),
+        ([fix(30, id=2), fix(0), fix(75, far=2000.5)], [(5, at(0), at(60), 2, 3), (5, at(91), at(91), 1, 1)]),
+    ]
+    for n, (rows, visits) in enumerate(steps):
+        _write_parts(src, FIXES, rows, FIX_ARROW, 2, start=2 * n)
+        report = jobs.area_visits_stream(jobs.table_stream(spark, src, FIXES, FIX_SCHEMA, max_files=1))
+        jobs.run_available(report, "complete", jobs.overwrite_result(res), ck)
+        assert _rows(spark.read.parquet(res)) == visits
+
+
 def test_replayed_hotspot_batch_replaces_its_part(spark, scratch):
     first, second = _fix_rows(100, seed=7), _fix_rows(100, seed=8)
     sink = hotspots.hotspot_sink(scratch)

@@ -18,6 +18,9 @@ CITY_SPLIT = (-324297.5, 4461397.0)
 # The fixed place watched by the hourly presence reports, and its 2 km radius.
 WATCH_POINT = Circle(-322357.0, 4463408.0, 2000.0)
 
+# Minutes away from the place that end a visit to it.
+VISIT_PAUSE = 30
+
 # February to June of 2007 through 2011, whole days.
 SEASON = seasonal_ranges(range(2007, 2012))
 

@@ -89,6 +89,21 @@ def on_time_hourly_counts_stream(fixes: DataFrame) -> DataFrame:
     )
 
 
+def area_visits_stream(fixes: DataFrame, circle: Circle = city.WATCH_POINT, pause: int = city.VISIT_PAUSE) -> DataFrame:
+    """Each object's visits to the place: fixes in it at most ``pause`` minutes apart, one to the next.
+
+    The state holds each distinct fix and the open and past visits, so a fix that comes late can
+    still lengthen a visit or join two.
+    """
+    near = fixes.where(F.col("time").isNotNull() & is_point("lon", "lat") & in_circle(circle)).select(*FIX_KEY).dropDuplicates(FIX_KEY)
+    # A window ends before its last fix's pause does, so that is a microsecond longer.
+    visit = F.session_window("time", f"{pause} minutes 1 microsecond")
+    return near.groupBy("oid", visit).agg(
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"),
+        F.size(F.collect_set("id")).cast("long").alias("trajectories"), F.count("*").alias("fixes"),
+    ).drop("session_window")
+
+
 def poi_monthly_popularity_stream(
     fixes: DataFrame, pois: DataFrame, r: float = city.PAIR_RADIUS, years=city.POPULARITY_YEARS
 ) -> DataFrame:
@@ -235,6 +250,14 @@ def stream_on_time_hourly_counts_job(spark: SparkSession, data_dir: str) -> Data
     return result.select("date", F.col("hour").cast("int"), F.col("on_time").cast("long"), F.col("late").cast("long"))
 
 
+def stream_area_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the fixes into the log of visits to the watched place and return it."""
+    base = place_of(spark, "area_visits", data_dir)
+    report = area_visits_stream(table_stream(spark, data_dir, FIXES, FIX_SCHEMA))
+    run_available(report, "complete", overwrite_result(f"{base}/result"), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/result").select("oid", "start_time", "end_time", "trajectories", "fixes")
+
+
 def stream_poi_monthly_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fixes into the monthly POI popularity report and return it."""
     base = place_of(spark, "poi_monthly_popularity", data_dir)
@@ -269,3 +292,11 @@ SELECT CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour,
        count(*) FILTER (WHERE received - time > INTERVAL 1 HOUR) AS late
 FROM gps_fixes WHERE time IS NOT NULL GROUP BY 1, 2
 """
+
+AREA_VISITS_SQL = """
+WITH f AS (SELECT DISTINCT id, oid, lon, lat, time FROM gps_fixes WHERE time IS NOT NULL AND isfinite(lon) AND isfinite(lat)
+             AND (lon + 322357) * (lon + 322357) + (lat - 4463408) * (lat - 4463408) <= 4000000),
+b AS (SELECT *, coalesce(time - lag(time) OVER (PARTITION BY oid ORDER BY time) > INTERVAL 30 MINUTE, true) AS begins FROM f),
+v AS (SELECT *, sum(begins::INT) OVER (PARTITION BY oid ORDER BY time) AS visit FROM b)
+SELECT oid, min(time) AS start_time, max(time) AS end_time, count(DISTINCT id) AS trajectories, count(*) AS fixes FROM v GROUP BY oid, visit
+"""
