@@ -1,5 +1,7 @@
 """Snapshots of one conversation collapse into the longest. The turns are made up for the test."""
 
+from random import Random
+
 from wayfarer.llm.chat import render_conversations
 
 SCHEMA = "conv_id long, turn long, role string, text string, place int"
@@ -19,6 +21,16 @@ def test_only_maximal_conversations_stay(spark):
     assert found[5].text == "<|turn|>user\nmade-up hello<|end|>\n<|turn|>assistant\nother<|end|>\n"
 
 
+def test_maximal_conversations_equal_all_comparisons(spark):
+    draw = Random(8)
+    talks = [(n, [(draw.choice(["user", "assistant"]), draw.choice("ab")) for _ in range(draw.randint(1, 5))]) for n in range(150)]
+    alike = lambda a: [n for n, b in talks if b == a]
+    maximal = {n: len(alike(a)) for n, a in talks if n == min(alike(a)) and not any(len(b) > len(a) and b[: len(a)] == a for _, b in talks)}
+    found = rendered(spark, talks)
+    assert {n: r.n_logged for n, r in found.items()} == maximal
+    assert all(r.text == "".join(f"<|turn|>{role}\n{text}<|end|>\n" for role, text in talks[n][1]) for n, r in found.items())
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "a", 0), (1, 0, "user", "a", 0), (1, 1, None, None, 0), (None, 0, "user", "alone", 0), (None, 0, "user", "too", 0), (2, None, "user", "a", 0)]
     found = render_conversations(spark.createDataFrame(rows, SCHEMA)).collect()

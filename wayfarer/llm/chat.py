@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.corpus import read_table
+from wayfarer.session import materialize
 
 TURN_START, ROLE_END, TURN_END = "<|turn|>", "\n", "<|end|>\n"
 
@@ -20,50 +21,57 @@ def _fingerprint(*parts: Column) -> Column:
     return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second"), *parts).alias("b"))
 
 
+def named_turns(turns: DataFrame) -> DataFrame:
+    """Each turn with its ``conversation``, a struct that is never null, and hashes of what was said.
+
+    A null role or text is empty. A row without a conversation id is a conversation of its own.
+    """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), _fingerprint(role, text).alias("said"))
+    alone = F.when(F.col("conv_id").isNull(), F.struct("turn", "said"))
+    return rows.select(F.struct("conv_id", alone.alias("alone")).alias("conversation"), "turn", "role", "said", "text")
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
-    """Each turn with its place and the rolling hash of its conversation up to and with it.
+    """Each turn's place and the rolling hash of its conversation up to and with it.
 
     A turn's hash covers its place, role and text, and the exclusive or of those so far is the
-    prefix's hash. Repeated rows count once; turns of one number follow by role and text. A null
-    role or text is empty. A row without a conversation id is a conversation of its own.
+    prefix's hash. Repeated rows count once; turns of one number follow by role and text.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    alone = F.when(F.col("conv_id").isNull(), F.struct(F.col("turn").alias("turn"), _fingerprint(role, text).alias("hash")))
-    rows = turns.select("conv_id", alone.alias("alone"), "turn", role.alias("role"), _fingerprint(role, text).alias("said")).distinct()
-    conversation = Window.partitionBy("conv_id", "alone")
+    rows = named_turns(turns).drop("text").distinct()
+    conversation = Window.partitionBy("conversation")
     ordered = conversation.orderBy(F.col("turn").asc_nulls_first(), "role", "said")
     placed = rows.withColumn("place", F.row_number().over(ordered)).withColumn("hash", _fingerprint(F.col("place"), F.col("said")))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     prefix = F.struct(F.bit_xor("hash.a").over(so_far).alias("a"), F.bit_xor("hash.b").over(so_far).alias("b"))
-    return placed.select("conv_id", "alone", "place", prefix.alias("prefix"), F.count("*").over(conversation).alias("n_turns"))
+    return placed.select("conversation", "place", prefix.alias("prefix"), F.count("*").over(conversation).alias("n_turns"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """Conversations that are no beginning of another, as (conv_id, alone, n_turns, n_logged).
+    """Conversations that are no beginning of another, as (conversation, n_turns, n_logged).
 
-    Of equal conversations the one with the smallest id stays; ``n_logged`` counts them.
+    Of equal conversations the one with the smallest id stays; ``n_logged`` counts them. The prefixes
+    are stored once, as they are read both for whole conversations and for beginnings.
     """
-    prefixes = turn_prefixes(turns)
+    prefixes = materialize(turn_prefixes(turns))
     whole = prefixes.where("place = n_turns").groupBy("prefix", "n_turns")
-    distinct = whole.agg(F.min(F.struct(F.col("conv_id").isNull(), "conv_id", "alone")).alias("first"), F.count("*").alias("n_logged"))
-    inner = prefixes.where("place < n_turns").select("prefix", F.col("place").alias("n_turns")).distinct()
-    return distinct.join(inner, ["prefix", "n_turns"], "left_anti").select("first.conv_id", "first.alone", "n_turns", "n_logged")
+    first = F.min(F.struct(F.col("conversation.conv_id").isNull(), "conversation"))["conversation"]
+    distinct = whole.agg(first.alias("conversation"), F.count("*").alias("n_logged"))
+    inner = prefixes.where("place < n_turns").select("prefix", F.col("place").cast("long").alias("n_turns")).distinct()
+    return distinct.join(inner, ["prefix", "n_turns"], "left_anti").select("conversation", "n_turns", "n_logged")
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
     """One training text per maximal conversation: (conv_id, n_turns, n_logged, text).
 
-    See ``turn_prefixes`` for repeated rows and nulls. The texts of contained conversations are
-    dropped before the shuffle that brings the turns of the others together.
+    See ``named_turns`` and ``turn_prefixes`` for nulls and repeated rows. The join with the maximal
+    conversations brings their turns together, so the texts are shuffled once.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    alone = F.when(F.col("conv_id").isNull(), F.struct(F.col("turn").alias("turn"), _fingerprint(role, text).alias("hash")))
-    said = turns.select("conv_id", alone.alias("alone"), F.struct(F.col("turn").alias("turn"), role.alias("role"), _fingerprint(role, text).alias("said"), text.alias("text")).alias("row"))
-    kept = maximal_conversations(turns).select(F.col("conv_id").alias("id"), F.col("alone").alias("single"), "n_turns", "n_logged")
-    found = said.join(kept, said.conv_id.eqNullSafe(kept.id) & said.alone.eqNullSafe(kept.single))
-    whole = found.groupBy("conv_id", "alone", "n_turns", "n_logged").agg(F.sort_array(F.collect_set("row")).alias("rows"))
+    said = named_turns(turns).select("conversation", F.struct("turn", "role", "said", "text").alias("row"))
+    found = said.join(maximal_conversations(turns), "conversation")
+    whole = found.groupBy("conversation", "n_turns", "n_logged").agg(F.sort_array(F.collect_set("row")).alias("rows"))
     lines = F.transform("rows", lambda r: F.concat(F.lit(TURN_START), r.role, F.lit(ROLE_END), r.text, F.lit(TURN_END)))
-    return whole.select("conv_id", "n_turns", "n_logged", F.array_join(lines, "").alias("text"))
+    return whole.select("conversation.conv_id", "n_turns", "n_logged", F.array_join(lines, "").alias("text"))
 
 
 def render_conversations_job(spark: SparkSession, data_dir: str) -> DataFrame:
