@@ -9,6 +9,8 @@ from random import Random
 import numpy as np
 import pytest
 
+from wayfarer.functions.geometry import offsets_within
+from wayfarer.operators import rings
 from wayfarer.operators.rings import ring_sums, sums_within
 
 RADII = [100.0, 200.0, 500.0]
@@ -57,6 +59,19 @@ def test_cells_never_change_a_sum():
         assert np.array_equal(sums_within(left, right, weights, RADII), expected)
 
 
+def test_only_points_near_a_rim_are_compared(monkeypatch):
+    compared = []
+
+    def counted(dx, dy, apart, r):
+        compared.append(apart.size)
+        return offsets_within(dx, dy, apart, r)
+
+    monkeypatch.setattr(rings, "offsets_within", counted)
+    x, y = np.random.default_rng(3).uniform(0, 400, (2, 20_000))
+    sums_within((x[:500], y[:500]), (x, y), np.ones((len(x), 1)), [100.0])
+    assert sum(compared) < 500 * len(x) / 20
+
+
 def test_empty_sides_and_wrong_radii(spark):
     left, none = spark.createDataFrame([(0.0, 0.0)], "x double, y double"), spark.createDataFrame([], "x double, y double")
     assert ring_sums(left, none, RADII).collect() == ring_sums(none, left, RADII).collect() == []
