@@ -8,8 +8,10 @@ from random import Random
 
 import pytest
 
+from wayfarer.plans import siting
 from wayfarer.plans.anonymity import anonymous_presence, anonymous_presence_job
 from wayfarer.plans.siting import poi_site_selection, poi_site_selection_job
+from wayfarer.session import materialize
 from wayfarer.sources.tables import FIX_SCHEMA, POI_SCHEMA, read_fixes, read_pois
 
 X, Y, START = -320_000.0, 4_460_000.0, datetime(2009, 5, 5, 8)
@@ -65,6 +67,20 @@ def test_sites_add_the_most_new_trajectories(spark):
     assert poi_site_selection(tables[0].limit(0), tables[1]).count() == 0
 
 
+def test_a_choice_stores_counts_and_not_what_is_left_to_reach(spark, monkeypatch):
+    stored = []
+
+    def kept(df):
+        stored.append((df := materialize(df)).count())
+        return df
+
+    monkeypatch.setattr(siting, "materialize", kept)
+    pois = [(n, None, X + 300 * (n % 2) + n, Y) for n in range(4)]
+    fixes = [(n, n, X + 300 * (n % 2), Y, START, START) for n in range(40)]
+    poi_site_selection(spark.createDataFrame(pois, POI_SCHEMA), spark.createDataFrame(fixes, FIX_SCHEMA))
+    assert len(stored) == 5 and stored[-3:] == [4, 4, 4]
+
+
 def test_places_are_released_once_enough_objects_share_them(spark):
     fixes = made_up(900, 2500, 3)
     found = sorted(tuple(r) for r in anonymous_presence(spark.createDataFrame(fixes, FIX_SCHEMA)).collect())
