@@ -3,8 +3,8 @@
 A POI is the tuple ``(id, tags, lon, lat)`` and a fix ``(id, oid, lon, lat, time)``; each
 pair counts once however often its rows repeat. Counts are grouped by POI location, so
 POIs at the same coordinates add up. Pair counts never list pairs: both sides are
-collapsed to weighted locations and summed with ``ring_sums``, for all radii in one pass, or with
-``radius_sums`` where each trajectory counts on its own.
+collapsed to weighted locations and summed with ``ring_sums``, for all radii in one pass, or
+counted with ``visits`` where each trajectory counts once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from wayfarer.functions.geometry import Box, is_point
 from wayfarer.operators.proximity import distance_join, radius_sums
 from wayfarer.operators.rings import ring_sums
 from wayfarer.operators.selection import box_range, tags_contain
+from wayfarer.operators.visits import visits
 from wayfarer.plans import city
 from wayfarer.session import fresh_path, materialize
 from wayfarer.sources.tables import FIX_KEY, read_fixes, read_pois
@@ -129,10 +130,8 @@ def poi_visit_counts(pois: DataFrame, fixes: DataFrame, r: float = city.PAIR_RAD
     located = pois.where(is_point("lon", "lat")).select("id", "lon", "lat")
     locations = located.select(F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
     right = materialize(_fix_locations(fixes.where(is_point("lon", "lat")), {"fid": F.col("id"), "foid": F.col("oid")}))
-    near = radius_sums(locations, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("fid", "foid"), weight="fw")
-    per_place = near.groupBy("x", "y").agg(
-        F.count(F.lit(1)).alias("visitors"), F.sum("w").cast("long").alias("fixes")
-    )
+    near = visits(locations, right, r, who=("fid", "foid"), weight="fw")
+    per_place = near.groupBy("x", "y").agg(F.sum("visitors").alias("visitors"), F.sum("w").alias("fixes"))
     joined = located.join(per_place, (located["lon"] == per_place["x"]) & (located["lat"] == per_place["y"]), "left")
     return joined.select(
         "id",
