@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import hour_of_day, in_years, is_workday, month_label, year_label
 from wayfarer.functions.geometry import Box, is_point
-from wayfarer.operators.proximity import distance_join, radius_sums
+from wayfarer.operators.proximity import distance_join
 from wayfarer.operators.rings import ring_sums
 from wayfarer.operators.selection import box_range, tags_contain
 from wayfarer.operators.visits import visits
@@ -153,8 +153,8 @@ def restaurant_hourly_presence(
                      F.col("id").alias("fid"), F.col("oid").alias("foid"))
         .distinct()
     )
-    near = radius_sums(locations, right, r, left_xy=("x", "y"), right_xy=("px", "py"), keys=("hour", "fid", "foid"))
-    per_place = near.groupBy("x", "y", "hour").agg(F.count(F.lit(1)).alias("count"))
+    near = visits(locations, right, r, who=("fid", "foid"), keys=("hour",))
+    per_place = near.groupBy("x", "y", "hour").agg(F.sum("visitors").alias("count"))
     joined = restaurants.join(per_place, (restaurants["lon"] == per_place["x"]) & (restaurants["lat"] == per_place["y"]))
     return joined.select("id", "hour", "count")
 
