@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from wayfarer.llm.credentials import redacted, secret_spans, with_secrets
+from wayfarer.llm.credentials import pair_counts, redacted, secret_spans, short_words, with_secrets
 
 ASSIGNED = re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 HEX = "0123456789abcdef" * 2
@@ -77,3 +77,9 @@ def test_texts_with_very_many_secrets(spark):
     for r in clean.collect():
         named = re.sub(r"(token=|password: )[A-Za-z0-9]+", r"\1[secret]", texts[r.doc_id])
         assert r.text == re.sub(r"AKIA[A-Z0-9]+|[0-9a-f]{24,}", "[secret]", named)
+
+
+def test_every_different_text_teaches_its_words_once(spark):
+    texts = [f"word {n}" for n in range(1000, 4000)]
+    docs = spark.createDataFrame([(text,) for text in [*texts, None, *texts[:500]]], "text string")
+    assert pair_counts(short_words(docs))["wo",] == len(texts)

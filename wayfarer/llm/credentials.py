@@ -2,7 +2,7 @@
 
 Character Markov models, one of ordinary words and one of random strings for each alphabet that keys
 are written in, score each long token by its largest log-likelihood ratio. The random samples are
-hashed numbers. The ordinary ones are common words, the short words of a sample of texts and, once
+hashed numbers. The ordinary ones are common words, the short words of all different texts and, once
 those tell them apart, the long tokens that are not random: keys in the texts thus never count as
 ordinary, however many there are. Values that the fixed patterns find train nothing, as words often
 follow a name like "token". Everything is computed with DataFrame functions; a model is a table of a
@@ -46,8 +46,6 @@ LEFT_OUT = {"base64": "=", "base62": "[+/=]", "hex": "[^0-9a-f]", "upper hex": "
 RANDOM_SAMPLES = 4000
 # Whole words too short to be judged.
 WORD = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{2,19}(?![A-Za-z0-9+/_=-])"
-# Different texts that the ordinary model learns short words from, at most.
-SAMPLED_TEXTS = 2000
 # Ordinary words for texts that have few different ones of their own.
 COMMON = """
 the and that have for not with you this but his from they say her she will one all would there their what out about who
@@ -140,10 +138,11 @@ def candidates(docs: DataFrame, base: str, tokens: str) -> DataFrame:
 
 def pair_counts(samples: DataFrame, *by: str) -> dict[tuple, int]:
     """How often each pair of neighbouring characters occurs in the samples' values, for each ``by``."""
+    samples = samples.groupBy(*by, "value").agg(F.count("*").alias("times"))
     characters = F.split("value", "")
     pairs = F.zip_with(characters, F.slice(characters, 2, F.length("value")), lambda a, b: F.concat(a, b))
-    rows = samples.select(*by, F.explode(pairs).alias("pair")).where("pair is not null").groupBy(*by, "pair").count()
-    return {tuple(r)[:-1]: r["count"] for r in rows.collect()}  # at most the alphabet's pairs for each ``by``
+    rows = samples.select(*by, "times", F.explode(pairs).alias("pair")).where("pair is not null").groupBy(*by, "pair").agg(F.sum("times").alias("times"))
+    return {tuple(r)[:-1]: r["times"] for r in rows.collect()}  # at most the alphabet's pairs for each ``by``
 
 
 def log_chances(counts: dict[str, float]) -> list[float]:
@@ -197,17 +196,15 @@ def randomness(token: Column, models: list[list[float]], ordinary: list[float])
     return F.aggregate(F.split(token, ""), start, add, largest) / (F.length(token) - 1)
 
 
-def sampled_texts(docs: DataFrame, most: int = SAMPLED_TEXTS) -> DataFrame:
-    """Whole texts, those with the smallest hashes; a text counts once, however many copies it has."""
-    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    return hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"))
+def short_words(docs: DataFrame) -> DataFrame:
+    """The words too short to be judged of all texts; a text counts once, however many copies it has."""
+    return docs.select("text").distinct().select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value"))
 
 
 def trained(docs: DataFrame, found: DataFrame, tokens: str) -> Callable[[Column], Column]:
-    """Whether a token is random, by models trained on a sample of texts and on all long tokens."""
+    """Whether a token is random, by models trained on the short words and long tokens of all texts."""
     models = random_models(found.sparkSession)
-    words = pair_counts(sampled_texts(docs).select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value")))
+    words = pair_counts(short_words(docs))
     first = ordinary_model(words)
     long = found.select(F.explode(F.col(tokens)["value"]).alias("value"))
     long = pair_counts(long.where(randomness(F.col("value"), models, first) < MIN_RATIO))
