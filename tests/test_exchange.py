@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from wayfarer.plans.exchange import csv_exchange, export_city, load_city
+from wayfarer.plans.exchange import FIX_FILE_SCHEMA, csv_exchange, export_city, load_city
 from wayfarer.sources.csv import read_csv_exchange
 from wayfarer.sources.records import read_records
 from wayfarer.sources.tables import FIX_SCHEMA, POI_SCHEMA
@@ -59,6 +59,14 @@ def test_records_of_other_systems(spark, scratch):
     assert found.count() == 4
 
 
+def test_fields_are_found_once_for_each_record(spark, scratch, capsys):
+    pois, fixes = tables(spark)
+    export_city(pois, fixes, scratch + "/once")
+    read_csv_exchange(spark, scratch + "/once/fixes", FIX_FILE_SCHEMA).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_a_quote_that_is_never_closed_is_an_error(spark, scratch, small_splits):
     path = os.path.join(scratch, "open.csv")
     with open(path, "w", encoding="utf-8") as file:

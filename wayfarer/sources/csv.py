@@ -10,6 +10,9 @@ Files are split over tasks at line ends. For files whose quoted fields may hold
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,19 +85,21 @@ def read_csv_exchange(spark: SparkSession, path: str, schema: T.StructType) -> D
     record = F.regexp_replace("value", "\r\\z", "")
     whole = record.rlike(f"\\A{FIELD}(?:,{FIELD}){{{len(schema.fields) - 1}}}\\z")
     # With a comma before the first field as well, no match is empty and none is passed over.
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
-    split = read_records(spark, path).where(whole).select(fields.alias("fields"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
+    # Without quotes every comma parts two fields; that is told much faster.
+    fields = F.when(~record.contains('"'), F.split(record, ",", -1)).when(whole, quoted)
 
-    def text(n: int) -> Column:
-        field = F.get("fields", F.lit(n))
+    def text(field: Column) -> Column:
         inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    texts = split.select(*(text(n).alias(f"text{n}") for n in range(len(schema.fields))))
-    values = texts.select("*", *(F.col(f"text{n}").try_cast(f.dataType).alias(f"value{n}") for n, f in enumerate(schema.fields)))
-    for n in range(len(schema.fields)):
-        values = values.where(F.col(f"value{n}").isNotNull() | F.col(f"text{n}").isNull())
-    return values.select(*(F.col(f"value{n}").alias(f.name) for n, f in enumerate(schema.fields)))
+    # Each step is an array of one row or none, so that it is computed once, however often the next uses it.
+    texts = F.transform(F.filter(F.array(fields), lambda of: F.size(of) == len(schema.fields)), lambda of: F.transform(of, text))
+    typed = lambda of: F.struct(of.alias("texts"), *(F.get(of, F.lit(n)).try_cast(f.dataType).alias(f"value{n}") for n, f in enumerate(schema.fields)))
+    sound = lambda row: reduce(and_, (row[f"value{n}"].isNotNull() | F.get(row["texts"], F.lit(n)).isNull() for n in range(len(schema.fields))))
+    values = F.filter(F.transform(texts, typed), sound)
+    rows = read_records(spark, path).select(F.inline(values))
+    return rows.select(*(F.col(f"value{n}").alias(f.name) for n, f in enumerate(schema.fields)))
 
 
 def _exact(df: DataFrame) -> DataFrame:
