@@ -8,9 +8,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import offsets_within
-from wayfarer.operators import rings
+from wayfarer.operators import rings, skew
 from wayfarer.operators.rings import ring_sums, sums_within
 
 RADII = [100.0, 200.0, 500.0]
@@ -79,3 +80,13 @@ def test_empty_sides_and_wrong_radii(spark):
     for radii in ([], [0.0], [2.0, 1.0]):
         with pytest.raises(ValueError):
             ring_sums(left, left, radii)
+
+
+def test_sparse_blocks_go_together_without_meeting(spark):
+    apart = [(1000.0 * n, 1000.0 * (n % 7)) for n in range(3000)]
+    points = spark.createDataFrame(apart + [(x + 60, y + 80) for x, y in apart], "x double, y double")
+    found = ring_sums(points, points, [99.0, 100.0])
+    assert {(r.radius, r.w, r["count"]) for r in found.groupBy("radius", "w").count().collect()} == {(0, 1, 6000), (1, 2, 6000)}
+    left, right, group = skew.bundled_groups(points, points, ["x"], 1000)
+    places = left.union(right).groupBy(*group).agg(F.countDistinct(skew.BUNDLE).alias("n"))
+    assert places.where("n > 1").count() == 0 and left.select(skew.BUNDLE).distinct().count() <= skew.BUNDLES_PER_TASK
