@@ -90,3 +90,10 @@ def test_sparse_blocks_go_together_without_meeting(spark):
     left, right, group = skew.bundled_groups(points, points, ["x"], 1000)
     places = left.union(right).groupBy(*group).agg(F.countDistinct(skew.BUNDLE).alias("n"))
     assert places.where("n > 1").count() == 0 and left.select(skew.BUNDLE).distinct().count() <= skew.BUNDLES_PER_TASK
+
+
+def test_work_is_spread_by_rows_however_few_bytes_they_have(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_BUNDLE", 50)
+    rows = spark.range(1000).select((F.col("id") % 300).alias("x"), "id")
+    left, right, _ = skew.bundled_groups(rows, rows, ["x"], 1000)
+    assert left.rdd.getNumPartitions() == right.rdd.getNumPartitions() == 2000 // (50 * skew.BUNDLES_PER_TASK)
