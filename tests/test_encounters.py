@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from wayfarer.plans import encounters as module
 from wayfarer.plans.encounters import encounters
 from wayfarer.sources.tables import FIX_SCHEMA
 
@@ -45,3 +46,10 @@ def test_an_hour_and_the_rim_are_included(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 1, minutes(0), minutes(0)), (2, 3, 1, minutes(60), minutes(60))]
     assert encounters(spark.createDataFrame(rows[:1], FIX_SCHEMA)).count() == 0
     assert encounters(spark.createDataFrame([], FIX_SCHEMA)).count() == 0
+
+
+def test_small_groups_are_compared_at_once_as_large_ones_are(spark, monkeypatch):
+    rows = [(n, n, X + 500.0 * (n // 3), Y + 30.0 * (n % 3), START + timedelta(minutes=n % 3), START) for n in range(60)]
+    fixes = spark.createDataFrame(rows, FIX_SCHEMA)
+    monkeypatch.setattr(module, "met_in_group", None)
+    assert sorted(tuple(r) for r in encounters(fixes).collect()) == compared(rows) and len(compared(rows)) == 60

@@ -4,6 +4,7 @@ Two fixes of different objects meet when they lie close in space and time, and t
 gives the time. Fixes are grouped by blocks of space and the hour of the earlier fix. A group only
 answers when two objects first and last met in it, not how often, so it needn't list its pairs:
 the search runs from both ends of an object's fixes and leaves out whoever it has already met.
+Most groups are small, so many of them are handed to a task together and their pairs compared at once.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.geometry import Box, offsets_within
 from wayfarer.operators.proximity import join_cell
-from wayfarer.operators.rings import blocks_within
-from wayfarer.operators.skew import dealt_groups
+from wayfarer.operators.rings import blocks_within, distinct_values, paired
+from wayfarer.operators.skew import BUNDLE, bundled_groups
 from wayfarer.plans import city
 from wayfarer.plans.trips import city_fixes
 from wayfarer.session import materialize
@@ -29,6 +30,8 @@ BLOCK_RADII = 4
 ROWS_PER_CHUNK = 100_000
 # Pairs of fixes compared at a time.
 PAIRS = 1_000_000
+# Fixes of the later side up to which a group's pairs are all compared.
+FEW = 200
 MET = "one long, other long, first timestamp_ntz, last timestamp_ntz"
 
 
@@ -52,6 +55,30 @@ def first_met(own: np.ndarray, others: np.ndarray, who: np.ndarray, r: float) ->
     return found
 
 
+def met_in_group(own: np.ndarray, names: np.ndarray, others: np.ndarray, who: np.ndarray, r: float) -> list[tuple[int, int, int, int]]:
+    """Which objects of a group's earlier fixes, in order of time, meet which others first and last when."""
+    met = []
+    for one in np.unique(names):
+        mine, rest = own[names == one], who != one
+        first = first_met(mine, others[rest], who[rest], r)
+        if first:
+            there = rest & np.isin(who, list(first))
+            back = mine[::-1]
+            last = first_met(back, others[there], who[there], r)
+            met += [(int(one), other, int(mine[row, 0]), int(back[last[other], 0])) for other, row in first.items()]
+    return met
+
+
+def all_met(early: np.ndarray, names: np.ndarray, late: np.ndarray, who: np.ndarray, starts: np.ndarray, sizes: np.ndarray, r: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``early`` and ``late`` that meet, each early one compared with a range of late ones."""
+    met = [(np.zeros(0, np.int64),) * 2]
+    for row, other in paired(starts, sizes):
+        after, dx, dy = (late[other, k] - early[row, k] for k in range(3))
+        meets = (names[row] != who[other]) & (after >= 0) & (after <= HOUR) & offsets_within(dx, dy, dx * dx + dy * dy, float(r))
+        met.append((row[meets], other[meets]))
+    return tuple(np.concatenate(side) for side in zip(*met))
+
+
 def encounters(fixes: DataFrame, r: float = city.PAIR_RADIUS, box: Box = city.CITY_BOX, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """One row per pair of objects that met in the rectangle: on how many days, first and last when.
 
@@ -72,28 +99,32 @@ def encounters(fixes: DataFrame, r: float = city.PAIR_RADIUS, box: Box = city.CI
     place = ["bx", "by", "hour"]
     shared = materialize(late.groupBy(*place).agg(F.min("who").alias("a"), F.max("who").alias("b")).where("a < b").select(*place))
     early, late = (rows.join(shared, place, "left_semi") for rows in (early, late))
-    early, late, group = dealt_groups(early, late, place, rows_per_chunk)
+    early, late, group = bundled_groups(early, late, place, rows_per_chunk)
 
     def meet(early: pa.Table, late: pa.Table) -> pa.Table:
         # Microseconds since 1970 are exact in doubles.
         numbers = lambda table: np.column_stack([table["at"].cast(pa.int64()).to_numpy(), table["x"].to_numpy(), table["y"].to_numpy()])
         met = []
-        if len(early) and len(late):
-            early = early.sort_by("at")
-            own, others, names, who = numbers(early), numbers(late), early["who"].to_numpy(), late["who"].to_numpy()
-            for one in np.unique(names):
-                mine, rest = own[names == one], who != one
-                first = first_met(mine, others[rest], who[rest], r)
-                if first:
-                    there = rest & np.isin(who, list(first))
-                    back = mine[::-1]
-                    last = first_met(back, others[there], who[there], r)
-                    met += [(int(one), other, int(mine[row, 0]), int(back[last[other], 0])) for other, row in first.items()]
+        _, code = distinct_values([pa.chunked_array([*early[c].chunks, *late[c].chunks]) for c in group], len(early) + len(late))
+        place, there = code[: len(early)], code[len(early) :]
+        by_time, by_place = np.lexsort((early["at"].cast(pa.int64()).to_numpy(), place)), np.argsort(there, kind="stable")
+        place, there, early, late = place[by_time], there[by_place], early.take(pa.array(by_time)), late.take(pa.array(by_place))
+        own, others, names, who = numbers(early), numbers(late), early["who"].to_numpy(), late["who"].to_numpy()
+        starts, ends = (np.searchsorted(there, place, side=side) for side in ("left", "right"))
+        row, other = all_met(own, names, others, who, starts, np.where(ends - starts <= FEW, ends - starts, 0), r)
+        pairs = pa.table({"place": place[row], "one": names[row], "other": who[other], "at": own[row, 0].astype(np.int64)})
+        pairs = pairs.group_by(["place", "one", "other"]).aggregate([("at", "min"), ("at", "max")])
+        many = np.flatnonzero(ends - starts > FEW)
+        for rows in np.split(many, np.flatnonzero(np.diff(place[many])) + 1):
+            if len(rows):
+                at = slice(starts[rows[0]], ends[rows[0]])
+                met += met_in_group(own[rows], names[rows], others[at], who[at], r)
         columns = list(zip(*met)) or [[]] * 4
         kinds = [pa.int64(), pa.int64(), pa.timestamp("us"), pa.timestamp("us")]
-        return pa.table([pa.array(c, pa.int64()).cast(kind) for c, kind in zip(columns, kinds)], names=["one", "other", "first", "last"])
+        few = [pairs[c].combine_chunks() for c in ("one", "other", "at_min", "at_max")]
+        return pa.table([pa.chunked_array([few_of, pa.array(c, pa.int64())]).cast(kind) for few_of, c, kind in zip(few, columns, kinds)], names=["one", "other", "first", "last"])
 
-    met = early.groupBy(*group).cogroup(late.groupBy(*group)).applyInArrow(meet, MET)
+    met = early.groupBy(BUNDLE).cogroup(late.groupBy(BUNDLE)).applyInArrow(meet, MET)
     pair = [F.least("one", "other").alias("oid_a"), F.greatest("one", "other").alias("oid_b")]
     # A group lies within an hour, and so within a day.
     days = met.groupBy(*pair, F.to_date("first").alias("day")).agg(F.min("first").alias("first_time"), F.max("last").alias("last_time"))
