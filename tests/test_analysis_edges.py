@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wayfarer.plans import city, hotspots
 from wayfarer.plans.endpoints import same_quadrant_counts, same_quadrant_counts_one, trajectory_endpoints, trajectory_endpoints_one
 from wayfarer.plans.hotspots import seasonal_hotspots
 from wayfarer.plans.popularity import poi_monthly_popularity
@@ -53,3 +54,16 @@ def test_co_located_pois_add_up(spark):
 def test_average_of_no_hours_is_null(spark):
     df = _fixes(spark, [(7, 7, 0.0, 0.0, T(2009, 3, 2, 8))])
     assert workday_hourly_average(df).collect()[0].avg_count is None
+
+
+def test_tasks_that_count_places_grow_in_number_not_in_rows(spark, monkeypatch):
+    # Made-up fixes: one place holds most of them, some are repeated, and -0.0 is where 0.0 is.
+    monkeypatch.setattr(hotspots, "ROWS_PER_TASK", 100)
+    spring, autumn = dt.datetime(2009, 3, 2), dt.datetime(2009, 9, 2)
+    rows = [(n, 1, 0.0 if n % 2 else -0.0, 5.0, spring if n % 3 else autumn, None) for n in range(600)]
+    rows += rows[:300] + [(1, 1, 300.0 * n, 5.0, autumn, None) for n in range(1, 101)]
+    for both_sides, weight, tasks in ((False, 600, 10), (True, 400, 6)):
+        left, right = hotspots._sides(spark.createDataFrame(rows, FIX_SCHEMA), city.SEASON, both_sides)
+        assert [tuple(r) for r in left.collect()] == [(0.0, 5.0, 400)]
+        assert [r.w for r in right.where("x = 0").collect()] == [weight]
+        assert right.count() == (1 if both_sides else 101) and right.rdd.getNumPartitions() == tasks
