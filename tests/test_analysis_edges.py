@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wayfarer.operators.rings import ring_sums
 from wayfarer.plans import city, hotspots
 from wayfarer.plans.endpoints import same_quadrant_counts, same_quadrant_counts_one, trajectory_endpoints, trajectory_endpoints_one
 from wayfarer.plans.hotspots import seasonal_hotspots
@@ -67,3 +68,23 @@ def test_tasks_that_count_places_grow_in_number_not_in_rows(spark, monkeypatch):
         assert [tuple(r) for r in left.collect()] == [(0.0, 5.0, 400)]
         assert [r.w for r in right.where("x = 0").collect()] == [weight]
         assert right.count() == (1 if both_sides else 101) and right.rdd.getNumPartitions() == tasks
+
+
+def test_only_places_that_may_be_among_the_busiest_are_counted(spark, monkeypatch):
+    # Made-up fixes: busy spots of several sizes, some as busy as others, among many lonely places.
+    spring = dt.datetime(2009, 3, 2)
+    rows = [(n, 1, 1000.0 * n, -700.0 * n, spring, None) for n in range(2000)]
+    rows += [(k, 2, 9e5 + 500.0 * spot + 60 * (k % 3), 80.0 * (k % 2), spring, None) for spot in range(12) for k in range(20 + spot // 2)]
+    fixes = spark.createDataFrame(rows, FIX_SCHEMA)
+    expected = [tuple(r) for r in seasonal_hotspots(fixes).limit(20).collect()]
+    asked = []
+
+    def counted(left, *others, **named):
+        asked.append(left.count())
+        return ring_sums(left, *others, **named)
+
+    monkeypatch.setattr(hotspots, "ring_sums", counted)
+    assert [tuple(r) for r in hotspots.top_hotspots(fixes).orderBy("rank").collect()] == [(n, *row) for n, row in enumerate(expected, 1)]
+    assert sum(asked) < 200
+    assert hotspots.top_hotspots(fixes.limit(0)).count() == 0
+    assert [r["rank"] for r in hotspots.top_hotspots(fixes.where("oid = 1").limit(5)).orderBy("rank").collect()] == [1, 2, 3, 4, 5]

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.calendar import in_date_ranges
 from wayfarer.functions.geometry import is_point
-from wayfarer.operators.proximity import join_cell
-from wayfarer.operators.rings import BLOCK_RADII, blocks_within, ring_sums
+from wayfarer.operators.rings import near, ring_sums
 from wayfarer.plans import city
 from wayfarer.sources.tables import FIX_KEY, FIX_SCHEMA, FIXES
 from wayfarer.streaming.jobs import batch_folder, place_of, run_available, table_stream
@@ -44,15 +43,6 @@ def _written(spark: SparkSession, path: str, schema: str, before: int | None = N
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-def near(rows: DataFrame, others: DataFrame, r: float) -> DataFrame:
-    """The rows in blocks that the circles around ``others`` touch: all within ``r`` and some more."""
-    side = r * BLOCK_RADII
-    blocks = others.select(F.explode(blocks_within(F.col("x"), r, side)).alias("_bx"), "y")
-    blocks = blocks.select("_bx", F.explode(blocks_within(F.col("y"), r, side)).alias("_by")).distinct()
-    placed = rows.withColumn("_bx", join_cell("x", side)).withColumn("_by", join_cell("y", side))
-    return placed.join(blocks, ["_bx", "_by"], "left_semi").drop("_bx", "_by")
-
-
 def hotspot_sink(path: str, r: float = city.PAIR_RADIUS, season: list[tuple[date, date]] = city.SEASON):
     """Add each batch of new fixes to the sums under ``path``."""
 
