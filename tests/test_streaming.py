@@ -138,6 +138,19 @@ def test_replayed_hotspot_batch_replaces_its_part(spark, scratch):
     assert _rows(hotspots.live_hotspots(spark, scratch)) == _rows(seasonal_hotspots(spark.createDataFrame(first + second, FIX_SCHEMA)))
 
 
+def test_state_is_on_disk_and_tasks_that_read_sums_follow_rows(spark, scratch, monkeypatch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    _write_parts(src, FIXES, _fix_rows(100, seed=9), FIX_ARROW, 1)
+    jobs.run_available(hotspots.new_fixes_stream(jobs.table_stream(spark, src, FIXES, FIX_SCHEMA)), "append", hotspots.hotspot_sink(out), ck)
+    kinds = {os.path.splitext(name)[1] for _, _, names in os.walk(os.path.join(ck, "state")) for name in names}
+    assert kinds & {".zip", ".changelog"} and ".delta" not in kinds
+    assert spark.conf.get(jobs.STATE_STORE, None) is None
+    monkeypatch.setattr(hotspots, "ROWS_PER_TASK", 10)
+    rows = spark.read.parquet(f"{out}/sums").count()
+    assert hotspots.live_hotspots(spark, out).rdd.getNumPartitions() == -(-rows // 10) > 8
+
+
 def test_streamed_lines_equal_batch_ingestion(spark, scratch):
     # Made-up upload lines, including a header, a blank, a bad time and a repeated line number.
     lines = [("f1", 1, "id,oid,lon,lat,time"), ("f1", 2, "1,7,1.0,2.0,2009-01-01 00:00:00"),

@@ -12,6 +12,7 @@ reads only those of earlier batches, so one that is run again after a failure re
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from wayfarer.functions.calendar import in_date_ranges
 from wayfarer.functions.geometry import is_point
 from wayfarer.operators.rings import near, ring_sums
 from wayfarer.plans import city
+from wayfarer.plans.hotspots import ROWS_PER_TASK
 from wayfarer.sources.tables import FIX_KEY, FIX_SCHEMA, FIXES
 from wayfarer.streaming.jobs import batch_folder, place_of, run_available, table_stream
 
@@ -38,7 +40,8 @@ def new_fixes_stream(fixes: DataFrame) -> DataFrame:
 def _written(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """What all batches wrote, or only those before a given one."""
     if before == 0:
-        return spark.createDataFrame([], schema)
+        # Known to be empty when planning, so that joins with it are left out.
+        return spark.createDataFrame([], schema).where(F.lit(False))
     rows = spark.read.schema(f"{schema}, batch long").parquet(path)
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
@@ -69,8 +72,12 @@ def hotspot_sink(path: str, r: float = city.PAIR_RADIUS, season: list[tuple[date
 
 
 def live_hotspots(spark: SparkSession, path: str) -> DataFrame:
-    """The counts after the last batch: distinct fix pairs per seasonal location."""
-    sums = _written(spark, f"{path}/sums", SUMS).groupBy(F.col("x").alias("lon"), F.col("y").alias("lat"))
+    """The counts after the last batch: distinct fix pairs per seasonal location.
+
+    The number of tasks follows from the number of rows, so that none of them holds more in time.
+    """
+    sums = _written(spark, f"{path}/sums", SUMS)
+    sums = sums.repartition(max(1, ceil(sums.count() / ROWS_PER_TASK)), "x", "y").groupBy(F.col("x").alias("lon"), F.col("y").alias("lat"))
     return sums.agg((F.sum("seasonal") * F.sum("around")).alias("count"))
 
 
