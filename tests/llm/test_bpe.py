@@ -1,12 +1,15 @@
-"""Trie encoding against the tokenizers library. All texts are made up for the test."""
+"""Encoding against the tokenizers library. All texts are made up for the test."""
 
 import hashlib
+import random
+import time
 from array import array
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wayfarer.llm.bpe import decode, encode, token_digests, word_tokenizer_path
+from wayfarer.llm.bpe import decode, encode, encoder, token_digests, word_tokenizer_path
 
 TEXTS = [
     None, "", "   ", "The cats' catalogue, don't you'LL see?", "the the THE then thence thenceforth",
@@ -44,3 +47,31 @@ def test_digests_of_rows_with_clashing_extra_columns(spark, library):
 
 def test_an_empty_table_has_no_digests(spark):
     assert token_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_latin_letter_and_sign_within_words_of_all_lengths(library):
+    signs = [chr(c) for c in range(33, 0x250)]
+    pick = random.Random(1)
+    texts = [*signs, *(f"ab{c}cd1{c}" for c in signs), *("a" * n for n in range(60, 70))]
+    texts += ["".join(pick.choices("aehinostTé12.,'<|>- ", k=pick.randrange(90))) for _ in range(5000)]
+    found = encoder(word_tokenizer_path()).encode(pa.array(texts)).to_pylist()
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [array("I", ids).tolist() for ids in found] == [e.ids for e in expected]
+
+
+def test_words_that_never_recur_cost_less_than_in_the_library(library):
+    parts = "the an ion er ing st re ou en ti con ment al ver sh qu".split()
+    pick = random.Random(5)
+
+    def seconds(encode_all):
+        """The least processor time of three runs, each over new words."""
+        spent = []
+        for _ in range(3):
+            texts = [" ".join("".join(pick.choices(parts, k=pick.randint(4, 7))) for _ in range(1000)) for _ in range(50)]
+            start = time.process_time()
+            encode_all(texts)
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    known = encoder(word_tokenizer_path())
+    assert seconds(lambda texts: known.encode(pa.array(texts))) < 0.75 * seconds(lambda texts: library.encode_batch(texts, add_special_tokens=False))

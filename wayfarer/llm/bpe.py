@@ -1,10 +1,14 @@
-"""BPE encoding that walks a trie of distinct words and encodes shared prefixes once.
+"""BPE encoding of distinct words: short Latin ones together, the others along a trie.
 
-For every prefix of a word exactly one token can be the last of its encoding: the token that
-may follow the encoding of what stands before it. Two neighbouring tokens are valid when no
-merge across their border would have come before the merges that built them. A depth-first walk
-over the trie of all distinct words therefore keeps, per depth, the prefix's last token and its
-ids; a word that shares eight letters with the one before it starts from the ninth.
+Most words are short and hold Latin letters, digits and signs. Their distinct pieces lie in
+matrices, one row each, and every step makes the first merge of all rows of one length at once.
+
+The others walk a trie, which encodes shared prefixes once and suits long words. For every
+prefix of a word exactly one token can be the last of its encoding: the token that may follow
+the encoding of what stands before it. Two neighbouring tokens are valid when no merge across
+their border would have come before the merges that built them. A depth-first walk over the
+trie of these words therefore keeps, per depth, the prefix's last token and its ids; a word
+that shares eight letters with the one before it starts from the ninth.
 """
 
 from __future__ import annotations
@@ -27,9 +31,18 @@ from tokenizers import Tokenizer
 from wayfarer.llm.corpus import bound_batches, read_table, slices
 
 WORD_END = "</w>"
-# Characters whose lower case, splitting and composition need no library call.
-SIMPLE = re.compile("[!-~À-ÖØ-öø-ɏ]+")
+# Characters whose lower case, splitting and composition need no library call. Without the three
+# letters (İ, Ⱥ, Ⱦ) whose lower case lies outside of this range.
+SIMPLE_LETTERS = "!-~À-ÖØ-öø-įı-ȹȻ-Ƚȿ-ɏ"
+SIMPLE = re.compile(f"[{SIMPLE_LETTERS}]+")
 SIMPLE_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+")
+# Simple words without contractions and special tokens. A longer word has too many merges for a matrix.
+PLAIN = f"^[{SIMPLE_LETTERS}]+$"
+NOT_PLAIN = r"'|<\|"
+PLAIN_BYTES = 64
+# The kind of each byte of a plain word in lower case: sign, letter or digit. Other bytes than ASCII are parts of letters.
+SIGN, LETTER, DIGIT = range(3)
+KINDS = np.array([DIGIT if 48 <= b < 58 else LETTER if 97 <= b < 123 or b > 127 else SIGN for b in range(256)], np.uint8)
 # What a Python worker keeps between slices of text, about 0.1 GB; results never depend on it.
 REMEMBERED_WORDS = 100_000
 REMEMBERED_BORDERS = 300_000
@@ -37,6 +50,7 @@ REMEMBERED_BORDERS = 300_000
 ENCODED_BYTES = 8_000_000
 # Later than every merge.
 NEVER = 1 << 60
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def word_tokenizer_path() -> str:
@@ -52,7 +66,85 @@ def byte_letters() -> dict[int, str]:
     return letters | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
-class TrieEncoder:
+def offsets_of(values: pa.Array) -> np.ndarray:
+    """Where each text or binary value begins in the array's data, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int32)
+
+
+def joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Runs of neighbouring binary values as one value each; run n ends where run n + 1 begins."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets_of(parts)[bounds]), parts.buffers()[2]])
+
+
+class PieceMerger:
+    """Merges the bytes of many short pieces at once, in the order that BPE prescribes.
+
+    ``merges`` holds the rank of each pair of tokens, ``made`` the token that each rank yields.
+    """
+
+    def __init__(self, ids: dict[str, int], merges: dict[tuple[int, int], int], made: list[int]):
+        letters = byte_letters()
+        self.inner = np.array([ids[letters[b]] for b in range(256)], np.int32)
+        self.final = np.array([ids[letters[b] + WORD_END] for b in range(256)], np.int32)
+        self.base = max(ids.values()) + 1
+        pairs = np.array([left * self.base + right for left, right in merges], np.int64)
+        order = np.argsort(pairs)
+        self.pairs, self.ranks = pairs[order], np.array(list(merges.values()), np.int32)[order]
+        self.made = np.array(made, np.int32)
+        # Ranks of pairs of single bytes: within a piece, and at its end.
+        self.inner_ranks = self._rank(self.inner[:, None], self.inner)
+        self.final_ranks = self._rank(self.inner[:, None], self.final)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When each pair of tokens is merged."""
+        pairs = left.astype(np.int64) * self.base + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NO_MERGE)
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece; none may be empty."""
+        offsets = offsets_of(pieces)
+        letters, sizes = np.frombuffer(pieces.buffers()[2], np.uint8), np.diff(offsets)
+        by_size = np.argsort(sizes, kind="stable")
+        firsts = np.searchsorted(sizes[by_size], np.arange(sizes.max() + 2))
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        # Pieces that have ``size`` tokens left: those that came down to it, and those of as many bytes.
+        rows, tokens, ranks = np.zeros(0, np.int64), np.zeros((0, len(firsts) - 2), np.int32), np.zeros((0, len(firsts) - 3), np.int32)
+        for size in range(len(firsts) - 2, 1, -1):
+            new = by_size[firsts[size] : firsts[size + 1]]
+            text = letters[offsets[new][:, None] + np.arange(size)]
+            rows = np.concatenate([rows, new])
+            tokens = np.concatenate([tokens, np.hstack([self.inner[text[:, :-1]], self.final[text[:, -1:]]])])
+            ranks = np.concatenate(
+                [ranks, np.hstack([self.inner_ranks[text[:, :-2], text[:, 1:-1]], self.final_ranks[text[:, -2:-1], text[:, -1:]]])]
+            )
+            at = ranks.argmin(axis=1)
+            first = ranks[np.arange(len(rows)), at]
+            merges = first != NO_MERGE
+            done.append((rows[~merges], tokens[~merges]))
+            rows, tokens, ranks, at, first = rows[merges], tokens[merges], ranks[merges], at[merges], first[merges]
+            columns, every = np.arange(size), np.arange(len(rows))
+            tokens = tokens[columns != at[:, None] + 1].reshape(len(rows), size - 1)
+            ranks = ranks[columns[:-1] != at[:, None]].reshape(len(rows), size - 2)
+            tokens[every, at] = self.made[first]
+            # Only the pairs on both sides of the new token have changed.
+            for side in (at - 1, at):
+                held = (side >= 0) & (side < size - 2)
+                row, left = every[held], side[held]
+                ranks[row, left] = self._rank(tokens[row, left], tokens[row, left + 1])
+        single = by_size[firsts[1] : firsts[2]]
+        done += [(rows, tokens), (single, self.final[letters[offsets[single]]][:, None])]
+        ends = np.zeros(len(pieces) + 1, np.int32)
+        for rows, tokens in done:
+            ends[rows + 1] = tokens.shape[1]
+        ends = np.cumsum(ends, dtype=np.int32)
+        ids = np.zeros(ends[-1], "<u4")
+        for rows, tokens in done:
+            ids[ends[rows][:, None] + np.arange(tokens.shape[1])] = tokens
+        return pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(ends * np.int32(ids.itemsize)), pa.py_buffer(ids)])
+
+
+class WordEncoder:
     """Encodes texts as the ``tokenizers`` library does with the same vocabulary file, without
     added special tokens, truncation or padding."""
 
@@ -82,6 +174,7 @@ class TrieEncoder:
         for name, i in (self.ids | self.special).items():
             self.names[i] = name
         self.words: dict[str, bytes] = {}
+        self.merger = PieceMerger(self.ids, self.merges, [self.ids[left + right] for left, right in model["merges"]])
 
     def _reachable(self, token: int) -> bool:
         """Whether merging a token's own text yields that token."""
@@ -165,6 +258,30 @@ class TrieEncoder:
     def _as_letters(self, piece: str) -> str:
         return piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
 
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct plain words."""
+        lower = pc.utf8_lower(words)
+        offsets = offsets_of(lower)
+        kinds = KINDS[np.frombuffer(lower.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]]
+        # A piece begins with each word, with each digit and where the kind changes.
+        begins = np.ones(len(kinds) + 1, bool)
+        begins[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        begins[offsets - offsets[0]] = True
+        starts = np.flatnonzero(begins)
+        cut = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts + offsets[0]).astype(np.int32)), lower.buffers()[2]])
+        pieces = cut.dictionary_encode()
+        return joined(self.merger.encode(pieces.dictionary).take(pieces.indices), np.searchsorted(starts, offsets - offsets[0]))
+
+    def _distinct(self, words: pa.Array, counts: np.ndarray) -> pa.Array:
+        """The ids of distinct words."""
+        plain = pc.and_(pc.match_substring_regex(words, PLAIN), pc.invert(pc.match_substring_regex(words, NOT_PLAIN)))
+        plain = pc.and_(plain, pc.less_equal(pc.binary_length(words), PLAIN_BYTES)).to_numpy(zero_copy_only=False)
+        others = pa.array(self._learn(words.filter(pa.array(~plain)).to_pylist(), counts[~plain].tolist()), pa.binary())
+        if not plain.any():
+            return others
+        at = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([self._merged(words.filter(pa.array(plain))), others]).take(pa.array(at))
+
     def _learn(self, words: list[str], counts: list[int]) -> list[bytes]:
         """The ids of distinct words, from memory or else by one walk over the trie of the rest."""
         if len(self.borders) > REMEMBERED_BORDERS:
@@ -189,13 +306,10 @@ class TrieEncoder:
     def _encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)).tolist()
-        ids = pa.array(self._learn(coded.dictionary.to_pylist(), counts), pa.binary()).take(coded.indices)
+        counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
         # The words' ids lie one after the other, so a text's ids run from its first to its last word.
-        ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
         bounds = np.asarray(words.offsets)
-        offsets = ends[bounds - bounds[0]] if len(ids) else np.zeros(len(texts) + 1, np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), ids.buffers()[2]])
+        return joined(self._distinct(coded.dictionary, counts).take(coded.indices), bounds - bounds[0])
 
     def decode(self, ids: bytes) -> str:
         """The library's decoding, special tokens included: this vocabulary has no decoder, so
@@ -204,9 +318,9 @@ class TrieEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TrieEncoder:
+def encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file, built once per Python worker."""
-    return TrieEncoder(path)
+    return WordEncoder(path)
 
 
 def encode(text: Column, path: str | None = None) -> Column:
